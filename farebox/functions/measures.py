@@ -48,3 +48,9 @@ def on_day(ts: Column, day) -> Column:
     """
     start = F.lit(day).cast("date").cast("timestamp_ntz")
     return (ts >= start) & (ts < start + F.expr("INTERVAL 1 DAY"))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a naive datetime (or text), unaffected by the session time zone."""
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

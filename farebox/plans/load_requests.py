@@ -109,3 +109,26 @@ SELECT replace(lower(target_table), '-', '_') AS table_name,
        count(*) AS requests
 FROM r WHERE reason IS NULL GROUP BY 1
 """
+
+
+def scan_auto_format(requests: DataFrame, root: str) -> DataFrame:
+    """For each file-load request: the reader its extension selects, and why it cannot run.
+
+    Paths resolve under `root`.  format is 'csv' or 'parquet' by last suffix
+    (any case), else null; error is 'unsupported_format' for other suffixes,
+    'missing_file' when no readable file is at a supported path, else null.
+    The file probes run on the executors; nothing is written.
+    """
+    from farebox.sources.files import probe_files
+
+    file_loads = requests.where(F.col("loader") == "file").select(
+        "run_id", file_format(F.col("file_path")).alias("format"), "file_path")
+    located = file_loads.where(F.col("format").isNotNull()).select(
+        F.col("run_id").alias("key"),
+        F.concat(F.lit(root.rstrip("/") + "/"), F.regexp_replace("file_path", "^/+", "")).alias("path"),
+        "format")
+    probed = probe_files(located)
+    joined = file_loads.join(probed, file_loads["run_id"] == probed["key"], "left")
+    error = (F.when(F.col("format").isNull(), F.lit(UNSUPPORTED_FORMAT))
+              .when(~F.coalesce(F.col("exists") & F.col("readable"), F.lit(False)), F.lit(MISSING_FILE)))
+    return joined.select("run_id", "format", error.alias("error"))
