@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.nulls import null_if_missing
-from farebox.schemas import DOUBLE, LONG, STRING, TIMESTAMP, YELLOW_DECLARED
+from farebox.schemas import DOUBLE, LONG, NULL_TOKENS, STRING, TIMESTAMP, YELLOW_DECLARED
 
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -70,11 +70,34 @@ def cell_is_bad(cell: Column, kind: str) -> Column:
 
 
 def parse_columns(df: DataFrame, kinds: dict[str, str], on_error: str = FAIL) -> DataFrame:
-    """Parse the named text columns in place; other columns pass through unchanged."""
-    return df.select(
-        *[parse_cell(F.col(c), kinds[c], c, on_error).alias(c) if c in kinds else F.col(c)
-          for c in df.columns]
-    )
+    """Parse the named text columns in place; other columns pass through unchanged.
+
+    Parsing is one projection and the strict check a second one over its
+    output, so each cell is parsed once even though the check reads the
+    parsed value twice.
+    """
+    if on_error not in (FAIL, NULL):
+        raise ValueError(f"on_error must be {FAIL!r} or {NULL!r}")
+    parsed = {c: f"__parsed_{i}" for i, c in enumerate(kinds)}
+    staged = df.select("*", *[_parsed(kinds[c], null_if_missing(F.col(c))).alias(parsed[c]) for c in kinds])
+    out = []
+    for c in df.columns:
+        if c not in kinds:
+            out.append(F.col(c))
+            continue
+        value = F.col(parsed[c])
+        if on_error == FAIL and kinds[c] != STRING:
+            message = F.concat(F.lit(f"{PARSE_ERROR_MARKER} in {c} ({kinds[c]}): '"), F.col(c), F.lit("'"))
+            bad = value.isNull() & ~F.col(c).isNull() & ~F.col(c).isin(*NULL_TOKENS)
+            value = F.when(bad, F.raise_error(message)).otherwise(value)
+        out.append(value.alias(c))
+    return staged.select(*out)
+
+
+def typed_frame(df: DataFrame, declared=YELLOW_DECLARED, on_error: str = FAIL, keep: Iterable[str] = ()) -> DataFrame:
+    """`keep` columns unchanged, then the declared columns typed, in declared order."""
+    names = [n for n, _ in declared]
+    return parse_columns(df.select(*keep, *names), dict(declared), on_error)
 
 
 def parse_timestamps(df: DataFrame, columns: Iterable[str], on_error: str = FAIL) -> DataFrame:
@@ -97,13 +120,17 @@ def typed_yellow(df: DataFrame, on_error: str = FAIL, keep: Iterable[str] = ())
 
     Columns listed in `keep` come first, unchanged.
     """
-    typed = [parse_cell(F.col(n), k, n, on_error).alias(n) for n, k in YELLOW_DECLARED]
-    return df.select(*[F.col(c) for c in keep], *typed)
+    return typed_frame(df, YELLOW_DECLARED, on_error, keep)
 
 
-def first_bad_cell(columns: Iterable[tuple[str, str]] = YELLOW_DECLARED) -> tuple[Column, Column]:
-    """(name, text) of the first column, in the given order, whose cell fails to parse."""
+def first_bad_cell(df: DataFrame, columns: Iterable[tuple[str, str]] = YELLOW_DECLARED) -> DataFrame:
+    """Add bad_column and bad_value: the first column, in the given order, whose cell fails to parse.
+
+    Each cell is checked once, in a projection of its own; both outputs read the flags.
+    """
     pairs = list(columns)
-    bad_column = F.coalesce(*[F.when(cell_is_bad(F.col(n), k), F.lit(n)) for n, k in pairs])
-    bad_value = F.coalesce(*[F.when(cell_is_bad(F.col(n), k), F.col(n)) for n, k in pairs])
-    return bad_column, bad_value
+    flags = [f"__bad_{i}" for i in range(len(pairs))]
+    staged = df.select("*", *[cell_is_bad(F.col(n), k).alias(f) for (n, k), f in zip(pairs, flags)])
+    bad_column = F.coalesce(*[F.when(F.col(f), F.lit(n)) for (n, _), f in zip(pairs, flags)])
+    bad_value = F.coalesce(*[F.when(F.col(f), F.col(n)) for (n, _), f in zip(pairs, flags)])
+    return staged.select(*df.columns, bad_column.alias("bad_column"), bad_value.alias("bad_value"))

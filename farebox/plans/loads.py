@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from farebox.functions.measures import ntz_literal
-from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad
+from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
 from farebox.schemas import LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
 from farebox.session import output_root, unique_suffix
 from farebox.sinks.files import overwrite_month, read_month_partitioned, write_parquet
@@ -29,7 +29,6 @@ from farebox.sources.csv import (
     read_csv_first_rows,
     read_csv_text,
     read_csv_typed,
-    typed_projection,
     with_row_index,
 )
 from farebox.sources.dataset import read_table
@@ -59,8 +58,8 @@ def read_month_file(spark: SparkSession, path: str, with_index: bool = True) ->
     check_header(names, YELLOW_COLUMNS)
     text = read_csv_text(spark, path, names)
     if not with_index:
-        return text.select(*typed_projection(YELLOW_DECLARED, FAIL))
-    return with_row_index(text).select("index", *typed_projection(YELLOW_DECLARED, FAIL))
+        return typed_frame(text, YELLOW_DECLARED, FAIL)
+    return typed_frame(with_row_index(text), YELLOW_DECLARED, FAIL, keep=["index"])
 
 
 def ingest_monthly_trips(spark: SparkSession, path: str, target_table: str, with_index: bool = True) -> int:
@@ -137,7 +136,7 @@ def load_audit(spark: SparkSession, deliveries: Iterable[tuple[str, str, object]
                          .cache())
     good = lines.join(F.broadcast(per_delivery.select("source_file", "received_at")),
                       ["source_file", "received_at"], "left_semi")
-    typed = good.select("source_file", "received_at", *typed_projection(YELLOW_DECLARED, FAIL))
+    typed = typed_frame(good, YELLOW_DECLARED, FAIL, keep=["source_file", "received_at"])
     total = replace_table(spark, typed, target_table)
     total_row = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
                                       F.lit(None).cast("timestamp_ntz").alias("received_at"),

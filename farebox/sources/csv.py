@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.nulls import normalize_nulls
-from farebox.functions.parse import DECIMAL_TEXT, FAIL, parse_cell
+from farebox.functions.parse import DECIMAL_TEXT, FAIL, typed_frame
 from farebox.schemas import YELLOW_DECLARED
 from farebox.session import broadcast_if_small
 
@@ -53,10 +53,6 @@ def check_header(names: Sequence[str], declared: Sequence[str]) -> None:
         raise ValueError(f"CSV header does not match the declared columns (missing {missing}, unexpected {extra})")
 
 
-def typed_projection(declared=YELLOW_DECLARED, on_error: str = FAIL) -> list[Column]:
-    return [parse_cell(F.col(n), k, n, on_error).alias(n) for n, k in declared]
-
-
 def read_csv_typed(spark: SparkSession, paths, declared=YELLOW_DECLARED, on_error: str = FAIL) -> DataFrame:
     """Read CSV files with declared types, bound by header name, in declared order.
 
@@ -66,7 +62,7 @@ def read_csv_typed(spark: SparkSession, paths, declared=YELLOW_DECLARED, on_erro
     """
     names = header_names(spark, paths)
     check_header(names, [n for n, _ in declared])
-    return read_csv_text(spark, paths, names).select(*typed_projection(declared, on_error))
+    return typed_frame(read_csv_text(spark, paths, names), declared, on_error)
 
 
 def with_row_index(raw: DataFrame, name: str = "index") -> DataFrame:
@@ -108,7 +104,7 @@ def read_csv_first_rows(spark: SparkSession, path: str, n: int = 100, declared=Y
     names = header_names(spark, path)
     check_header(names, [c for c, _ in declared])
     indexed = with_row_index(read_csv_text(spark, path, names))
-    return indexed.where(F.col("index") < F.lit(n)).select("index", *typed_projection(declared, on_error))
+    return typed_frame(indexed.where(F.col("index") < F.lit(n)), declared, on_error, keep=["index"])
 
 
 def infer_column_types(text: DataFrame) -> dict[str, str]:
