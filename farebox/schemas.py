@@ -46,6 +46,34 @@ YELLOW_DECLARED: tuple[tuple[str, str], ...] = (
 
 YELLOW_COLUMNS: tuple[str, ...] = tuple(name for name, _ in YELLOW_DECLARED)
 
+# Green trip columns in file order, with the kind of value each holds when
+# green trips arrive as text (codes are whole numbers, amounts decimals).
+GREEN_DECLARED: tuple[tuple[str, str], ...] = (
+    ("VendorID", LONG),
+    ("lpep_pickup_datetime", TIMESTAMP),
+    ("lpep_dropoff_datetime", TIMESTAMP),
+    ("store_and_fwd_flag", STRING),
+    ("RatecodeID", LONG),
+    ("PULocationID", LONG),
+    ("DOLocationID", LONG),
+    ("passenger_count", LONG),
+    ("trip_distance", DOUBLE),
+    ("fare_amount", DOUBLE),
+    ("extra", DOUBLE),
+    ("mta_tax", DOUBLE),
+    ("tip_amount", DOUBLE),
+    ("tolls_amount", DOUBLE),
+    ("ehail_fee", DOUBLE),
+    ("improvement_surcharge", DOUBLE),
+    ("total_amount", DOUBLE),
+    ("payment_type", LONG),
+    ("trip_type", LONG),
+    ("congestion_surcharge", DOUBLE),
+    ("cbd_congestion_fee", DOUBLE),
+)
+
+DECLARED_BY_COLOR = {"yellow": YELLOW_DECLARED, "green": GREEN_DECLARED}
+
 # Columns that identify a delivery of a monthly yellow file.
 DELIVERY_COLUMNS: tuple[str, str] = ("source_file", "received_at")
 

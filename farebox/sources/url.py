@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from farebox.sources.csv import apply_inferred_types
+from farebox.functions.parse import FAIL, typed_frame
+from farebox.sources.csv import apply_inferred_types, check_header
 
 # The executor-side code of this module (Python tasks) is shipped with the
 # tasks themselves, so executors need no installed copy of the package.
@@ -113,3 +114,33 @@ def read_url_text(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
 def read_url_csv(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """CSV files from web addresses with types inferred over all values, missing-value tokens null."""
     return apply_inferred_types(read_url_text(spark, urls))
+
+
+def read_url_typed(spark: SparkSession, urls: Sequence[str], declared, on_error: str = FAIL) -> DataFrame:
+    """CSV files from web addresses with declared types bound by header name."""
+    text = read_url_text(spark, urls)
+    check_header(text.columns, [n for n, _ in declared])
+    return typed_frame(text, declared, on_error)
+
+
+PROBE_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("reachable", T.BooleanType())])
+
+
+def _probe_urls(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        reachable = []
+        for address in pdf["url"]:
+            try:
+                with urllib.request.urlopen(address, timeout=TIMEOUT_SECONDS) as stream:
+                    stream.read(1)
+                reachable.append(True)
+            except (OSError, ValueError):
+                reachable.append(False)
+        yield pd.DataFrame({"key": pdf["key"], "reachable": reachable})
+
+
+def probe_urls(addresses: DataFrame) -> DataFrame:
+    """For rows (key long, url string): whether each address answers, probed in parallel on executors."""
+    return addresses.select("key", "url").mapInPandas(_probe_urls, PROBE_SCHEMA)
