@@ -101,8 +101,16 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, column: str) -> DataFrame:
-    """All rows ascending by `column`, nulls last."""
-    return df.orderBy(F.col(column).asc_nulls_last())
+    """All rows ascending by `column`, nulls last.
+
+    Rows with equal values may come in any order, so a row ID breaks ties:
+    the range partitioner can then split a value that very many rows share
+    across several tasks instead of sending all of them to one.
+    """
+    tie = "__sort_tie"
+    return (df.withColumn(tie, F.monotonically_increasing_id())
+              .orderBy(F.col(column).asc_nulls_last(), F.col(tie))
+              .drop(tie))
 
 
 def limit_rows(df: DataFrame, n: int) -> DataFrame:
