@@ -48,19 +48,24 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
+_SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark `df` for broadcast only after counting it.
 
     The table is cached so the count and the join read it once.  If it holds
     more than `max_rows` rows it is returned unmarked and the join shuffles on
-    its key instead.
+    its key instead.  The verdict is remembered per plan for the session, so
+    a dimension read by many queries is counted once.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
     small = df.cache()
-    # Count at most limit + 1 rows: enough to decide, bounded work.
-    if small.limit(limit + 1).count() <= limit:
-        return F.broadcast(small)
-    return small
+    key = (df.sparkSession.sparkContext.applicationId, small.semanticHash(), limit)
+    if key not in _SMALL_PLANS:
+        # Count at most limit + 1 rows: enough to decide, bounded work.
+        _SMALL_PLANS[key] = small.limit(limit + 1).count() <= limit
+    return F.broadcast(small) if _SMALL_PLANS[key] else small
 
 
 def catalog_name(name: str) -> str:
