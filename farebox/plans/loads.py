@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from farebox.functions.measures import ntz_literal
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
+from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import output_root, unique_suffix
-from farebox.sinks.files import overwrite_month, read_month_partitioned, write_parquet
+from farebox.session import broadcast_if_small, output_root, unique_suffix
+from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.tables import append_to_table, create_empty_table, replace_table
 from farebox.sources.csv import (
     check_header,
@@ -105,37 +105,26 @@ def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows:
     return loaded
 
 
-AUDIT_SCHEMA = "source_file string, received_at timestamp_ntz, rows_loaded long"
+def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> DataFrame:
+    """Load every delivered yellow file of a landing folder and report rows loaded per delivery and in total.
 
-
-def load_audit(spark: SparkSession, deliveries: Iterable[tuple[str, str, object]], target_table: str) -> DataFrame:
-    """Load delivered yellow files and report rows loaded per delivery and in total.
-
-    `deliveries` lists (path, source_file, received_at).  One pass counts each
-    delivery's lines and unparseable lines; deliveries without bad lines are
-    then loaded together in one write, whose observed row count is the total.
-    A delivery that fails reports no row and is not in the total.
+    Files are named ``<received yyyyMMddTHHmmss>_<source file>``.  One scan of
+    the folder counts each delivery's lines and unparseable lines; deliveries
+    without bad lines are then loaded together in one write, whose observed
+    row count is the total.  A delivery that fails reports no row and is not
+    in the total.
     """
-    parts = []
-    for path, source_file, received_at in deliveries:
-        tag = {"source_file": F.lit(source_file), "received_at": ntz_literal(received_at)}
-        text = read_csv_text(spark, path)
-        parts.append(text.withColumns(tag).select("source_file", "received_at", *YELLOW_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    lines = parts[0]
-    for part in parts[1:]:
-        lines = lines.unionByName(part)
+    text = read_csv_text(spark, landing_dir)
+    lines = text.select(*landing_delivery(F.col("_metadata.file_path")), *YELLOW_COLUMNS)
     any_bad = F.lit(False)
     for name, kind in YELLOW_DECLARED:
         any_bad = any_bad | cell_is_bad(F.col(name), kind)
     per_delivery = (lines.groupBy("source_file", "received_at")
                          .agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(any_bad).alias("bad_lines"))
                          .where(F.col("bad_lines") == 0)
-                         .drop("bad_lines")
-                         .cache())
-    good = lines.join(F.broadcast(per_delivery.select("source_file", "received_at")),
-                      ["source_file", "received_at"], "left_semi")
+                         .drop("bad_lines"))
+    good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
+    good = lines.join(good_deliveries, ["source_file", "received_at"], "left_semi")
     typed = typed_frame(good, YELLOW_DECLARED, FAIL, keep=["source_file", "received_at"])
     total = replace_table(spark, typed, target_table)
     total_row = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
