@@ -162,6 +162,8 @@ def demo_month_job(spark: SparkSession, trips: DataFrame, month: str, output_dir
     written to ``output_day_{month}.parquet`` under `output_dir`, replacing it.
     """
     m = int(month)
+    if not 1 <= m <= 12:
+        raise ValueError(f"month must be 1 to 12, got {month!r}")
     start = F.make_timestamp_ntz(F.lit(year), F.lit(m), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     pickup = F.col("lpep_pickup_datetime")
     rows = trips.where((pickup >= start) & (pickup < start + F.expr("INTERVAL 1 MONTH")))

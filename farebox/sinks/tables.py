@@ -13,12 +13,18 @@ mapped to the catalog form (``green_tripdata_2024-11`` becomes
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.session import catalog_name, output_root, unique_suffix
 
+log = logging.getLogger(__name__)
+
 
 def table_root(spark: SparkSession) -> str:
     return f"{output_root(spark)}/tables"
@@ -149,6 +155,9 @@ def create_insert_select(spark: SparkSession, zones: DataFrame, name: str, root:
     zones.createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT INTO {target} SELECT LocationID, Zone FROM {view}")
+    except (Py4JJavaError, PySparkException) as error:
+        # The statement failed as a whole; the table stays empty and is still read back.
+        log.warning("insert into %s failed: %s", target, str(error).splitlines()[0])
     finally:
         spark.catalog.dropTempView(view)
     return spark.sql(f"SELECT * FROM {target}")

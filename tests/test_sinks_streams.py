@@ -90,3 +90,14 @@ def test_running_daily_summary_counts_each_row_once(spark, green, scratch_dir):
     got = {r.pickup_date: (r.trips, r.total_amount) for r in spark.read.parquet(out).collect()}
     assert got[dt.date(2024, 6, 2)] == (2, 40.0)
     assert sum(t for t, _ in got.values()) == 5
+
+
+def test_create_insert_select_keeps_text_and_rejects_long_names(spark):
+    zones = spark.createDataFrame([(1, "King's Quay"), (2, "NA"), (3, "Slate / Basin"), (4, "Café")],
+                                  "LocationID long, Zone string")
+    rows = tables.create_insert_select(spark, zones, "typed_zones").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "King's Quay"), (2, "NA"), (3, "Slate / Basin"), (4, "Café")]
+    too_long = zones.union(spark.createDataFrame([(5, "x" * 51)], "LocationID long, Zone string"))
+    assert tables.create_insert_select(spark, too_long, "typed_zones").count() == 0
+    exact = spark.createDataFrame([(6, "é" * 50)], "LocationID long, Zone string")
+    assert tables.create_insert_select(spark, exact, "typed_zones").count() == 1
