@@ -28,7 +28,6 @@ from farebox.sources.csv import (
     header_names,
     read_csv_first_rows,
     read_csv_text,
-    read_csv_typed,
     with_row_index,
 )
 from farebox.sources.dataset import read_table
@@ -78,9 +77,19 @@ def ingest_file(spark: SparkSession, path: str, target_table: str, chunksize: in
     return replace_table(spark, read_auto(spark, path), target_table)
 
 
-def ingest_zone_lookup(spark: SparkSession, path: str, target_table: str = "zones") -> int:
-    """Replace the zone dimension from the lookup CSV; missing-value tokens become null."""
-    return replace_table(spark, read_csv_typed(spark, path, ZONE_DECLARED), target_table)
+def ingest_zone_lookup(spark: SparkSession, path: str, target_table: str = "zones", with_index: bool = False) -> int:
+    """Replace the zone dimension from the lookup CSV; missing-value tokens become null.
+
+    With `with_index`, each zone also keeps its 0-based line position as ``index``.
+    """
+    names = header_names(spark, path)
+    check_header(names, [n for n, _ in ZONE_DECLARED])
+    text = read_csv_text(spark, path, names)
+    if with_index:
+        zones = typed_frame(with_row_index(text), ZONE_DECLARED, FAIL, keep=["index"])
+    else:
+        zones = typed_frame(text, ZONE_DECLARED, FAIL)
+    return replace_table(spark, zones, target_table)
 
 
 def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows: int = 100,
