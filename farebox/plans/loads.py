@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -155,13 +156,20 @@ def load_month(spark: SparkSession, path: str, dataset_path: str, year: int, mon
         return LoadResult(target, None, "unparseable cell")
 
 
-def backfill_months(spark: SparkSession, files: Iterable[tuple[int, int, str]], dataset_path: str) -> list[LoadResult]:
+def backfill_months(spark: SparkSession, files: Iterable[tuple[int, int, str]], dataset_path: str,
+                    parallel_months: int = 4) -> list[LoadResult]:
     """Load each (year, month, path) into its own partition, each month committed on its own.
 
-    A month whose file fails to parse is reported and skipped; the others are
-    still committed.  Rerunning replaces each month with the same rows.
+    Months run as concurrent Spark jobs (a gzipped month file is read by a
+    single task, so loading months one after another would leave the
+    cluster idle).  Each job replaces only its own partition.  A month whose
+    file fails to parse is reported and skipped; the others are still
+    committed.  Rerunning replaces each month with the same rows.
     """
-    return [load_month(spark, path, dataset_path, y, m) for y, m, path in files]
+    work = list(files)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_months, len(work) or 1))) as pool:
+        futures = [pool.submit(load_month, spark, path, dataset_path, y, m) for y, m, path in work]
+        return [f.result() for f in futures]
 
 
 def demo_month_job(spark: SparkSession, trips: DataFrame, month: str, output_dir: str, year: int = 2024) -> DataFrame:

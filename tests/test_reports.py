@@ -146,3 +146,14 @@ def test_daily_summary_ignores_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_reconcile_matches_trips_with_missing_cells(spark):
+    early, late = dt.datetime(2024, 4, 4), dt.datetime(2024, 4, 23)
+    f = "yellow_tripdata_2024-03.csv.gz"
+    blank = list(_line(f, early, "", "1.00", "12.00"))
+    blank[5] = "NA"  # passenger_count missing in both deliveries
+    restated = list(blank)
+    restated[1], restated[15], restated[18] = late, "2.00", "13.00"
+    got = {(r.change, r.tip_amount) for r in reconcile_redelivered(_lines(spark, [tuple(blank), tuple(restated)])).collect()}
+    assert got == {("changed", "1.00"), ("changed", "2.00")}
