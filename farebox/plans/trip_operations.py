@@ -247,12 +247,12 @@ FROM green_trips g JOIN taxi_zones p ON g.PULocationID = p.LocationID
 JOIN taxi_zones d ON g.DOLocationID = d.LocationID
 """
 TABLE_PROFILE_SQL = """
-SELECT CAST(column_index AS INTEGER) AS position, column_name,
-       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
-                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BIGINT' THEN 'bigint' ELSE lower(data_type) END
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+       CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BIGINT' THEN 'bigint' ELSE lower(column_type) END
          AS column_type,
        (SELECT count(*) FROM green_trips) AS row_count
-FROM duckdb_columns() WHERE table_name = 'green_trips'
+FROM (DESCRIBE green_trips)
 """
 SCAN_INLINE_SQL = """
 WITH lookup(payment_type, label) AS (
