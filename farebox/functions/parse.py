@@ -134,3 +134,23 @@ def first_bad_cell(df: DataFrame, columns: Iterable[tuple[str, str]] = YELLOW_DE
     bad_column = F.coalesce(*[F.when(F.col(f), F.lit(n)) for (n, _), f in zip(pairs, flags)])
     bad_value = F.coalesce(*[F.when(F.col(f), F.col(n)) for (n, _), f in zip(pairs, flags)])
     return staged.select(*df.columns, bad_column.alias("bad_column"), bad_value.alias("bad_value"))
+
+
+def parse_and_flag(df: DataFrame, declared=YELLOW_DECLARED, keep: Iterable[str] = ()) -> DataFrame:
+    """Typed declared columns (lenient) plus bad_column and bad_value, parsing each cell once.
+
+    bad_column names the first declared column whose cell is neither missing
+    nor parseable, and bad_value holds that cell's text; both are null for a
+    good line.
+    """
+    pairs = list(declared)
+    keep = list(keep)
+    typed = [f"__typed_{i}" for i in range(len(pairs))]
+    staged = df.select(*keep, *[n for n, _ in pairs],
+                       *[_parsed(k, null_if_missing(F.col(n))).alias(t) for (n, k), t in zip(pairs, typed)])
+    flags = [F.col(t).isNull() & ~F.col(n).isNull() & ~F.col(n).isin(*NULL_TOKENS) if k != STRING else F.lit(False)
+             for (n, k), t in zip(pairs, typed)]
+    bad_column = F.coalesce(*[F.when(f, F.lit(n)) for (n, _), f in zip(pairs, flags)])
+    bad_value = F.coalesce(*[F.when(f, F.col(n)) for (n, _), f in zip(pairs, flags)])
+    return staged.select(*keep, *[F.col(t).alias(n) for (n, _), t in zip(pairs, typed)],
+                         bad_column.alias("bad_column"), bad_value.alias("bad_value"))

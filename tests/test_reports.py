@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from farebox.functions.parse import NULL
+from farebox.functions.parse import NULL, typed_yellow
 from farebox.operators.deliveries import reconcile_redelivered
 from farebox.operators.relational import sort_rows
 from farebox.plans import load_requests, trip_questions, yellow_text
@@ -85,7 +85,7 @@ def test_quarantine_and_good_rows_partition_the_input(spark, odd):
     assert good.count() + bad.count() == lines.count()
     report = bad.collect()
     assert report and all(r.bad_value not in NULL_TOKENS for r in report)
-    lenient = yellow_text.typed_yellow(lines.join(bad.select("source_file").distinct(), "source_file"), NULL)
+    lenient = typed_yellow(lines.join(bad.select("source_file").distinct(), "source_file"), NULL)
     assert lenient.count() >= len(report)
 
 
@@ -157,3 +157,12 @@ def test_reconcile_matches_trips_with_missing_cells(spark):
     restated[1], restated[15], restated[18] = late, "2.00", "13.00"
     got = {(r.change, r.tip_amount) for r in reconcile_redelivered(_lines(spark, [tuple(blank), tuple(restated)])).collect()}
     assert got == {("changed", "1.00"), ("changed", "2.00")}
+
+
+def test_quarantine_tables_hold_every_line_once(spark, odd):
+    lines = read_table(spark, odd, "yellow_trip_text")
+    report = yellow_text.quarantine_bad_lines(spark, lines, "q_good", "q_bad")
+    good = spark.table("q_good")
+    assert good.count() + report.count() == lines.count()
+    assert dict(good.dtypes)["VendorID"] == "bigint" and dict(good.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert report.columns == ["source_file", "received_at", "bad_column", "bad_value"]
