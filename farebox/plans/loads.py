@@ -97,16 +97,17 @@ def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows:
                   sample_rows: int = 1000, piece_rows: int = 100) -> int:
     """Trial load: recreate the table empty from a probe's schema, then append the first lines in pieces.
 
-    The sample (at most `sample_rows` lines) is cached once; each piece of
-    `piece_rows` lines is appended as its own job.  Rerunning recreates the
-    table, so it never doubles.
+    The file's first lines are read and typed once and cached (they are few);
+    the probe is their first `probe_rows`, and each piece of `piece_rows`
+    lines is appended as its own job.  Rerunning recreates the table, so it
+    never doubles.
     """
-    probe = read_csv_first_rows(spark, path, probe_rows)
+    sample = read_csv_first_rows(spark, path, max(sample_rows, probe_rows)).cache()
+    probe = sample.where(F.col("index") < probe_rows)
     create_empty_table(spark, probe, target_table)
-    sample = read_csv_first_rows(spark, path, sample_rows).cache()
     loaded = 0
     for start in range(0, sample_rows, piece_rows):
-        piece = sample.where((F.col("index") >= start) & (F.col("index") < start + piece_rows))
+        piece = sample.where((F.col("index") >= start) & (F.col("index") < min(start + piece_rows, sample_rows)))
         added = append_to_table(spark, piece, target_table)
         loaded += added
         if added < piece_rows:
