@@ -80,7 +80,7 @@ def final_table_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return final_table_sources(read_table(spark, data_dir, "load_requests"))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------- the same results in SQL
 
 _VERDICTS_SQL = r"""
 WITH s AS (

@@ -234,7 +234,7 @@ def create_insert_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return create_insert_select(spark, read_table(spark, data_dir, "taxi_zones"), target)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------- the same results in SQL
 
 DEMO_PARQUET_SQL = """
 SELECT CAST(day(lpep_pickup_datetime) AS BIGINT) AS day, CAST(trunc(passenger_count) AS BIGINT) AS no_pssngr,

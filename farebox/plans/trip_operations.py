@@ -180,7 +180,7 @@ def unmatched_zone_trips_job(spark, data_dir):
     return unmatched_zone_trips(_green(spark, data_dir), _zones(spark, data_dir))
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------- the same results in SQL
 
 _GREEN_COLUMNS_SQL = ("VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag, RatecodeID, "
                       "PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax, "

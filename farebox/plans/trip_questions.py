@@ -188,7 +188,7 @@ def approx_distinct_routes_per_day_job(spark: SparkSession, data_dir: str) -> Da
     return approx_distinct_routes_per_day(read_table(spark, data_dir, "green_trips"), "lpep_pickup_datetime")
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------- the same results in SQL
 
 # Latest delivery of each yellow file, with pickup and total parsed leniently.
 YELLOW_LATEST_DAILY_SQL = r"""

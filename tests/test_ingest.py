@@ -54,6 +54,7 @@ def test_every_null_token_becomes_null_and_lookalikes_stay_text(spark):
 
 
 def test_integers_accept_whole_fractions_and_reject_others(spark):
+    # Made-up cells, some deliberately malformed.
     df = spark.createDataFrame([("1",), ("1.0",), ("",), ("1.5",), ("zz",)], "v string")
     lenient = [r.v for r in parse_columns(df, {"v": "long"}, NULL).collect()]
     assert lenient == [1, 1, None, None, None]
@@ -91,6 +92,7 @@ def test_row_index_is_dense_and_in_file_order_across_splits(spark, scratch_dir):
 
 
 def test_first_rows_never_parse_later_lines(spark, scratch_dir):
+    # Made-up lines; the last one is deliberately malformed.
     lines = [yellow_line(total=f"{i}.00") for i in range(150)] + [yellow_line(vendor="zz")]
     path = write(os.path.join(scratch_dir, "first.csv"), lines)
     rows = csv.read_csv_first_rows(spark, path, 100).collect()
@@ -121,6 +123,7 @@ def test_missing_file_fails_before_the_target_is_touched(spark, scratch_dir):
 
 
 def test_failed_monthly_load_keeps_previous_rows(spark, scratch_dir):
+    # Made-up files; the second holds a deliberately malformed cell.
     good = write(os.path.join(scratch_dir, "good.csv.gz"), [yellow_line() for _ in range(5)], compress=True)
     bad = write(os.path.join(scratch_dir, "bad.csv.gz"), [yellow_line(), yellow_line(passengers="1.5")],
                 compress=True)

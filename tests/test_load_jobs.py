@@ -28,6 +28,7 @@ def gz(path, lines):
 
 
 def test_backfill_commits_good_months_and_reports_bad_ones(spark, scratch_dir):
+    # Made-up monthly files; February holds a deliberately malformed cell.
     jan = gz(f"{scratch_dir}/files/yellow_tripdata_2024-01.csv.gz",
              [line(i) for i in range(3)] + [line(9, pickup="2023-12-31 23:00:00")])
     feb = gz(f"{scratch_dir}/files/yellow_tripdata_2024-02.csv.gz", [line(1), line(2, passengers="two")])
@@ -50,6 +51,7 @@ def test_trial_sample_takes_the_first_lines_in_pieces(spark, scratch_dir):
 
 
 def test_audit_reports_each_good_delivery_and_the_total(spark, scratch_dir):
+    # Made-up deliveries; one holds a deliberately malformed cell.
     landing = f"{scratch_dir}/landing"
     first, second = dt.datetime(2024, 2, 4, 6, 10), dt.datetime(2024, 3, 4, 6, 20)
     gz(f"{landing}/{landing_name('yellow_tripdata_2024-01.csv.gz', first)}", [line(i) for i in range(5)])
@@ -62,6 +64,7 @@ def test_audit_reports_each_good_delivery_and_the_total(spark, scratch_dir):
 
 
 def test_web_ingest_loads_final_monthly_requests_and_reports_the_rest(spark, scratch_dir):
+    # Made-up files and requests; the February file holds a deliberately malformed cell.
     served = f"{scratch_dir}/served"
     gz(f"{served}/yellow_tripdata_2024-01.csv.gz", [line(i) for i in range(3)])
     gz(f"{served}/yellow_tripdata_2024-02.csv.gz", [line(1), line(2, passengers="zz")])
