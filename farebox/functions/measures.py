@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 MONEY_SUM_TYPE = "decimal(24,6)"
 
 
+def _money(amount: Column) -> Column:
+    """An amount as fixed-point decimal; NaN, infinities and out-of-range values count as missing."""
+    return amount.try_cast(MONEY_SUM_TYPE)
+
+
 def money_sum(amount: Column) -> Column:
     """Exact sum of the non-null amounts as double; null when there are none."""
-    return F.sum(amount.cast(MONEY_SUM_TYPE)).cast("double")
+    return F.sum(_money(amount)).cast("double")
 
 
 def money_avg(amount: Column) -> Column:
     """Mean of the non-null amounts; null when there are none."""
-    return F.try_divide(money_sum(amount), F.count(amount))
+    value = _money(amount)
+    return F.try_divide(F.sum(value).cast("double"), F.count(value))
 
 
 def pickup_date(ts: Column) -> Column:

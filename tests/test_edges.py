@@ -86,3 +86,14 @@ def test_results_do_not_depend_on_partitioning(trips, zones):
     a = tq.daily_trip_summary(tq.green_daily_input(trips)).collect()
     b = tq.daily_trip_summary(tq.green_daily_input(spread)).collect()
     assert a == b
+
+
+def test_money_measures_treat_nan_as_missing(spark):
+    from pyspark.sql import functions as F
+
+    from farebox.functions.measures import money_avg, money_sum
+
+    df = spark.createDataFrame([(1, 10.0), (1, float("nan")), (1, 20.0), (2, None)], "k int, amount double")
+    rows = {r.k: (r.total, r.mean) for r in df.groupBy("k").agg(money_sum(F.col("amount")).alias("total"),
+                                                                 money_avg(F.col("amount")).alias("mean")).collect()}
+    assert rows == {1: (30.0, 15.0), 2: (None, None)}
