@@ -126,8 +126,13 @@ def approx_trip_distance_quantiles(trips: DataFrame, pickup: str, accuracy: int
                          F.col("q")[0].alias("median_distance"), F.col("q")[1].alias("p90_distance")))
 
 
-def approx_distinct_routes_per_day(trips: DataFrame, pickup: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct (pickup zone, drop-off zone) pairs per pickup date (HyperLogLog++)."""
+def approx_distinct_routes_per_day(trips: DataFrame, pickup: str, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct (pickup zone, drop-off zone) pairs per pickup date (HyperLogLog++).
+
+    With a 2% relative standard error, a 5% error is 2.5 standard errors: about
+    99% of dates land within 5% of the exact count.  Small counts use linear
+    counting and are nearly exact.  The estimate never exceeds the day's trips.
+    """
     dated = trips.where(F.col(pickup).isNotNull())
     route = F.struct("PULocationID", "DOLocationID")
     return (dated.groupBy(pickup_date(F.col(pickup)).alias("pickup_date"))
