@@ -21,7 +21,7 @@ from py4j.protocol import Py4JJavaError
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, output_root, unique_suffix
+from farebox.session import broadcast_if_small, output_root, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.tables import append_to_table, create_empty_table, replace_table
 from farebox.sources.csv import (
@@ -53,13 +53,17 @@ class LoadResult:
 
 
 def read_month_file(spark: SparkSession, path: str, with_index: bool = True) -> DataFrame:
-    """Typed rows of one monthly yellow file, optionally with each line's 0-based position."""
+    """Typed rows of one monthly yellow file, optionally with each line's 0-based position.
+
+    Positions are fixed on the scan; the rows are then spread over the
+    cluster's cores before typing, since a gzipped month is read by one task.
+    """
     names = header_names(spark, path)
     check_header(names, YELLOW_COLUMNS)
     text = read_csv_text(spark, path, names)
     if not with_index:
-        return typed_frame(text, YELLOW_DECLARED, FAIL)
-    return typed_frame(with_row_index(text), YELLOW_DECLARED, FAIL, keep=["index"])
+        return typed_frame(spread(text), YELLOW_DECLARED, FAIL)
+    return typed_frame(spread(with_row_index(text)), YELLOW_DECLARED, FAIL, keep=["index"])
 
 
 def ingest_monthly_trips(spark: SparkSession, path: str, target_table: str, with_index: bool = True) -> int:

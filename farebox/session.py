@@ -93,3 +93,15 @@ def run_database(spark: SparkSession, label: str) -> str:
     location = f"{output_root(spark)}/databases/{name}.db"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least `partitions` tasks (default: the cluster's cores).
+
+    A gzipped file is read by one task; spreading its rows before heavy
+    per-row work (typing, Parquet encoding) lets every core share it.  Inputs
+    that already have enough partitions are returned unchanged, so large
+    splittable inputs pay no extra shuffle.
+    """
+    want = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
