@@ -20,9 +20,10 @@ from py4j.protocol import Py4JJavaError
 
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
 from farebox.operators.deliveries import landing_delivery
-from farebox.schemas import LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
+from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
 from farebox.session import broadcast_if_small, output_root, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
+from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import append_to_table, create_empty_table, replace_table
 from farebox.sources.csv import (
     check_header,
@@ -71,6 +72,24 @@ def ingest_monthly_trips(spark: SparkSession, path: str, target_table: str, with
     return replace_table(spark, read_month_file(spark, path, with_index), target_table)
 
 
+def ingest_monthly_trips_to_database(spark: SparkSession, path: str, url: str, table: str,
+                                     chunksize: int = DEFAULT_CHUNKSIZE, with_index: bool = True,
+                                     writers: int | None = None, properties: dict | None = None) -> int:
+    """Replace a database table with one month's typed trips, inserted in batches of `chunksize` rows.
+
+    The file is fully validated (every cell parsed) before the table is
+    touched, so a bad cell leaves the database table as it was.  Each Spark
+    task inserts its share over its own connection.
+    """
+    rows = read_month_file(spark, path, with_index).cache()
+    try:
+        loaded = rows.count()
+        write_jdbc(rows, url, table, chunksize=chunksize, writers=writers, properties=properties)
+    finally:
+        rows.unpersist()
+    return loaded
+
+
 def ingest_file(spark: SparkSession, path: str, target_table: str, chunksize: int | None = None) -> int:
     """Replace `target_table` with any CSV (types inferred) or Parquet file (own schema).
 

@@ -6,6 +6,8 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
+
 from farebox.operators.deliveries import landing_name
 from farebox.plans import loads, web_loads
 from farebox.schemas import YELLOW_COLUMNS
@@ -85,3 +87,18 @@ def test_web_ingest_loads_final_monthly_requests_and_reports_the_rest(spark, scr
     assert report == {"yellow_jan": (2, None, "unreachable"), "jan_copy": (3, 3, None),
                       "feb": (4, None, "unparseable_cell")}
     assert spark.table("jan_copy").count() == 3
+
+
+def test_monthly_load_to_a_database_keeps_old_rows_on_a_bad_file(spark, scratch_dir):
+    from farebox.sinks.jdbc import read_jdbc
+
+    url = "jdbc:derby:memory:farebox_monthly;create=true"
+    good = gz(f"{scratch_dir}/good.csv.gz", [line(i) for i in range(7)])
+    # Made-up file with a deliberately malformed cell.
+    bad = gz(f"{scratch_dir}/bad.csv.gz", [line(1), line(2, passengers="1.5")])
+    assert loads.ingest_monthly_trips_to_database(spark, good, url, "yellow_taxi_data", chunksize=3) == 7
+    with pytest.raises(Exception, match="unparseable cell"):
+        loads.ingest_monthly_trips_to_database(spark, bad, url, "yellow_taxi_data", chunksize=3)
+    back = read_jdbc(spark, url, "yellow_taxi_data")
+    assert sorted(r["index"] for r in back.collect()) == list(range(7))
+    assert dict(back.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
