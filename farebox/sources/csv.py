@@ -31,8 +31,11 @@ def _paths(paths) -> list[str]:
 
 
 def header_names(spark: SparkSession, paths) -> list[str]:
-    """Column names from the header of the first file (reads one line)."""
-    return spark.read.options(**CSV_OPTIONS).csv(_paths(paths)).columns
+    """Column names from the header of the first file (reads one line); an empty file has none and fails."""
+    names = spark.read.options(**CSV_OPTIONS).csv(_paths(paths)).columns
+    if not names:
+        raise ValueError(f"no header line in {paths}")
+    return names
 
 
 def read_csv_text(spark: SparkSession, paths, names: Sequence[str] | None = None) -> DataFrame:

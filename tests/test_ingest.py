@@ -146,3 +146,19 @@ def test_replace_twice_equals_replace_once(spark):
     tables.replace_table(spark, df, "twice")
     tables.replace_table(spark, df, "twice")
     assert spark.table("twice").count() == 10
+
+
+def test_zero_byte_csv_fails_before_the_target_is_touched(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "zero.csv")
+    open(path, "w").close()
+    with pytest.raises(ValueError):
+        loads.ingest_file(spark, path, "zero_target")
+    assert not spark.catalog.tableExists("zero_target")
+
+
+def test_quoted_tokens_are_missing_and_last_line_needs_no_newline(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "tokens.csv")
+    with open(path, "w", newline="") as f:
+        f.write('code,label\n"NA","N/A"\nNA,Unknown\n"7","NV"')
+    rows = [tuple(r) for r in csv.read_csv_inferred(spark, path).collect()]
+    assert sorted(rows, key=repr) == sorted([(None, None), (None, "Unknown"), (7, "NV")], key=repr)
