@@ -101,3 +101,13 @@ def test_create_insert_select_keeps_text_and_rejects_long_names(spark):
     assert tables.create_insert_select(spark, too_long, "typed_zones").count() == 0
     exact = spark.createDataFrame([(6, "é" * 50)], "LocationID long, Zone string")
     assert tables.create_insert_select(spark, exact, "typed_zones").count() == 1
+
+
+def test_stream_progress_defaults_to_the_shared_checkpoint_folder(spark, green, scratch_dir):
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    green.coalesce(1).write.mode("append").parquet(source)
+    streams.dedupe_stream(spark, source, green.schema, out)
+    green.coalesce(1).write.mode("append").parquet(source)
+    streams.dedupe_stream(spark, source, green.schema, out)
+    assert spark.read.parquet(out).count() == green.distinct().count()
+    assert streams.progress_folder(spark, out, None).startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
