@@ -189,7 +189,9 @@ _GREEN_COLUMNS_SQL = ("VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, st
 
 SCAN_PARQUET_SQL = f"SELECT {_GREEN_COLUMNS_SQL} FROM green_trips"
 COUNT_ROWS_SQL = "SELECT count(*) AS trips FROM green_trips"
-GROUP_COUNT_SQL = "SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM green_trips GROUP BY 1"
+GROUP_COUNT_SQL = """
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trips FROM green_trips GROUP BY 1
+"""
 GROUP_AVG_SQL = """
 SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date,
        CAST(sum(CAST(total_amount AS DECIMAL(24,6))) AS DOUBLE) / count(total_amount) AS avg_amount

@@ -75,7 +75,8 @@ def with_row_index(raw: DataFrame, name: str = "index") -> DataFrame:
     their split from a monotonically increasing ID; a small table of row
     counts per (file, split start) gives each split's offset in its file by a
     running sum, and is joined back behind a size check.  No global sort or
-    single-partition window over the rows is involved.
+    single-partition window over the rows is involved.  Like RDD.zipWithIndex,
+    it costs one extra counting pass over the input.
     """
     columns = raw.columns
     tagged = raw.select(

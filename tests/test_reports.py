@@ -155,7 +155,8 @@ def test_reconcile_matches_trips_with_missing_cells(spark):
     blank[5] = "NA"  # passenger_count missing in both deliveries
     restated = list(blank)
     restated[1], restated[15], restated[18] = late, "2.00", "13.00"
-    got = {(r.change, r.tip_amount) for r in reconcile_redelivered(_lines(spark, [tuple(blank), tuple(restated)])).collect()}
+    result = reconcile_redelivered(_lines(spark, [tuple(blank), tuple(restated)]))
+    got = {(r.change, r.tip_amount) for r in result.collect()}
     assert got == {("changed", "1.00"), ("changed", "2.00")}
 
 
