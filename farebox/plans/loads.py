@@ -21,7 +21,7 @@ from py4j.protocol import Py4JJavaError
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, output_root, spread, unique_suffix
+from farebox.session import broadcast_if_small, local_table, output_root, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import append_to_table, create_empty_table, replace_table
@@ -126,16 +126,18 @@ def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows:
     never doubles.
     """
     sample = read_csv_first_rows(spark, path, max(sample_rows, probe_rows)).cache()
-    probe = sample.where(F.col("index") < probe_rows)
-    create_empty_table(spark, probe, target_table)
-    loaded = 0
-    for start in range(0, sample_rows, piece_rows):
-        piece = sample.where((F.col("index") >= start) & (F.col("index") < min(start + piece_rows, sample_rows)))
-        added = append_to_table(spark, piece, target_table)
-        loaded += added
-        if added < piece_rows:
-            break
-    sample.unpersist()
+    try:
+        probe = sample.where(F.col("index") < probe_rows)
+        create_empty_table(spark, probe, target_table)
+        loaded = 0
+        for start in range(0, sample_rows, piece_rows):
+            piece = sample.where((F.col("index") >= start) & (F.col("index") < min(start + piece_rows, sample_rows)))
+            added = append_to_table(spark, piece, target_table)
+            loaded += added
+            if added < piece_rows:
+                break
+    finally:
+        sample.unpersist()
     return loaded
 
 
@@ -153,10 +155,12 @@ def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> Data
     any_bad = F.lit(False)
     for name, kind in YELLOW_DECLARED:
         any_bad = any_bad | cell_is_bad(F.col(name), kind)
-    per_delivery = (lines.groupBy("source_file", "received_at")
-                         .agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(any_bad).alias("bad_lines"))
-                         .where(F.col("bad_lines") == 0)
-                         .drop("bad_lines"))
+    # One row per delivered file: a small table, kept for the load and the report.
+    per_delivery = local_table(lines.groupBy("source_file", "received_at")
+                                    .agg(F.count(F.lit(1)).alias("rows_loaded"),
+                                         F.count_if(any_bad).alias("bad_lines"))
+                                    .where(F.col("bad_lines") == 0)
+                                    .drop("bad_lines"))
     good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
     good = lines.join(good_deliveries, ["source_file", "received_at"], "left_semi")
     typed = typed_frame(good, YELLOW_DECLARED, FAIL, keep=["source_file", "received_at"])

@@ -54,18 +54,27 @@ _SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark `df` for broadcast only after counting it.
 
-    The table is cached so the count and the join read it once.  If it holds
-    more than `max_rows` rows it is returned unmarked and the join shuffles on
-    its key instead.  The verdict is remembered per plan for the session, so
-    a dimension read by many queries is counted once.
+    If it holds more than `max_rows` rows it is returned unmarked and the join
+    shuffles on its key instead.  The count reads at most `max_rows` + 1 rows
+    and the verdict is remembered per plan for the session, so a dimension
+    read by many queries is counted once.  Nothing is cached: a later read of
+    replaced files never meets stale rows.
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    small = df.cache()
-    key = (df.sparkSession.sparkContext.applicationId, small.semanticHash(), limit)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
     if key not in _SMALL_PLANS:
-        # Count at most limit + 1 rows: enough to decide, bounded work.
-        _SMALL_PLANS[key] = small.limit(limit + 1).count() <= limit
-    return F.broadcast(small) if _SMALL_PLANS[key] else small
+        _SMALL_PLANS[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _SMALL_PLANS[key] else df
+
+
+def local_table(df: DataFrame) -> DataFrame:
+    """Materialize a small metadata table (one row per split, file or delivery) as a local relation.
+
+    Used for tables whose size is bounded by the number of input files or
+    splits, never by the number of rows, so that the plans joining them back
+    neither recompute them nor depend on a cache.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def catalog_name(name: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from farebox.functions.nulls import normalize_nulls
 from farebox.functions.parse import DECIMAL_TEXT, FAIL, typed_frame
 from farebox.schemas import YELLOW_DECLARED
-from farebox.session import broadcast_if_small
+from farebox.session import broadcast_if_small, local_table
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 
@@ -89,7 +89,8 @@ def with_row_index(raw: DataFrame, name: str = "index") -> DataFrame:
     earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("__file", "__block", "__first",
                             F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    joined = tagged.join(broadcast_if_small(offsets), ["__file", "__block"])
+    # One row per split: collected like RDD.zipWithIndex collects partition sizes.
+    joined = tagged.join(broadcast_if_small(local_table(offsets)), ["__file", "__block"])
     position = (F.col("__offset") + F.col("__id") - F.col("__first")).cast("long")
     return joined.select(position.alias(name), *columns)
 

@@ -162,3 +162,12 @@ def test_quoted_tokens_are_missing_and_last_line_needs_no_newline(spark, scratch
         f.write('code,label\n"NA","N/A"\nNA,Unknown\n"7","NV"')
     rows = [tuple(r) for r in csv.read_csv_inferred(spark, path).collect()]
     assert sorted(rows, key=repr) == sorted([(None, None), (None, "Unknown"), (7, "NV")], key=repr)
+
+
+def test_positions_follow_a_file_replaced_in_the_same_session(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "again.csv")
+    write(path, [yellow_line(total=f"{i}.00") for i in range(3)])
+    assert sorted(r["index"] for r in csv.read_csv_indexed(spark, path).collect()) == [0, 1, 2]
+    write(path, [yellow_line(total=f"{i}.00") for i in range(5)])
+    rows = csv.read_csv_indexed(spark, path).collect()
+    assert sorted((r["index"], r.total_amount) for r in rows) == [(i, f"{i}.00") for i in range(5)]
