@@ -72,14 +72,17 @@ def cell_is_bad(cell: Column, kind: str) -> Column:
 def parse_columns(df: DataFrame, kinds: dict[str, str], on_error: str = FAIL) -> DataFrame:
     """Parse the named text columns in place; other columns pass through unchanged.
 
-    Parsing is one projection and the strict check a second one over its
-    output, so each cell is parsed once even though the check reads the
-    parsed value twice.
+    Three projections, each reading the one before: the cell with missing
+    tokens turned into null, its parsed value, and (strict mode) the check
+    that a present cell parsed.  Catalyst keeps them apart because the
+    expressions are not cheap, so each cell is tested and parsed once.
     """
     if on_error not in (FAIL, NULL):
         raise ValueError(f"on_error must be {FAIL!r} or {NULL!r}")
+    present = {c: f"__present_{i}" for i, c in enumerate(kinds)}
     parsed = {c: f"__parsed_{i}" for i, c in enumerate(kinds)}
-    staged = df.select("*", *[_parsed(kinds[c], null_if_missing(F.col(c))).alias(parsed[c]) for c in kinds])
+    cells = df.select("*", *[null_if_missing(F.col(c)).alias(present[c]) for c in kinds])
+    values = cells.select("*", *[_parsed(kinds[c], F.col(present[c])).alias(parsed[c]) for c in kinds])
     out = []
     for c in df.columns:
         if c not in kinds:
@@ -88,10 +91,10 @@ def parse_columns(df: DataFrame, kinds: dict[str, str], on_error: str = FAIL) ->
         value = F.col(parsed[c])
         if on_error == FAIL and kinds[c] != STRING:
             message = F.concat(F.lit(f"{PARSE_ERROR_MARKER} in {c} ({kinds[c]}): '"), F.col(c), F.lit("'"))
-            bad = value.isNull() & ~F.col(c).isNull() & ~F.col(c).isin(*NULL_TOKENS)
+            bad = F.col(present[c]).isNotNull() & value.isNull()
             value = F.when(bad, F.raise_error(message)).otherwise(value)
         out.append(value.alias(c))
-    return staged.select(*out)
+    return values.select(*out)
 
 
 def typed_frame(df: DataFrame, declared=YELLOW_DECLARED, on_error: str = FAIL, keep: Iterable[str] = ()) -> DataFrame:
