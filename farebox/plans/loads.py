@@ -214,7 +214,7 @@ def demo_month_job(spark: SparkSession, trips: DataFrame, month: str, output_dir
     rows = trips.where((pickup >= start) & (pickup < start + F.expr("INTERVAL 1 MONTH")))
     stamped = rows.select(
         F.dayofmonth(pickup).cast("long").alias("day"),
-        F.col("passenger_count").cast("long").alias("no_pssngr"),
+        F.col("passenger_count").try_cast("long").alias("no_pssngr"),
         F.lit(m).cast("long").alias("month"),
     )
     path = f"{output_dir.rstrip('/')}/output_day_{month}.parquet"
