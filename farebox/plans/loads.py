@@ -21,10 +21,10 @@ from py4j.protocol import Py4JJavaError
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, local_table, output_root, spread, unique_suffix
+from farebox.session import broadcast_if_small, local_table, output_root, run_database, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
-from farebox.sinks.tables import append_to_table, create_empty_table, replace_table
+from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, replace_table
 from farebox.sources.csv import (
     check_header,
     header_names,
@@ -32,7 +32,7 @@ from farebox.sources.csv import (
     read_csv_text,
     with_row_index,
 )
-from farebox.sources.dataset import read_table
+from farebox.sources.dataset import read_table, table_path
 from farebox.sources.files import detect_format, read_auto
 
 log = logging.getLogger(__name__)
@@ -240,23 +240,18 @@ def write_parquet_job(spark: SparkSession, data_dir: str, label: str = "2024-11"
 
 
 def ingest_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from farebox.session import run_database
-    from farebox.sources.dataset import table_path
     target = f"{run_database(spark, 'ingest')}.green_tripdata_2024"
     ingest_file(spark, table_path(data_dir, "green_trips"), target)
     return spark.table(target)
 
 
 def create_empty_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from farebox.session import run_database
     target = f"{run_database(spark, 'empty')}.green_trips"
     create_empty_table(spark, read_table(spark, data_dir, "green_trips"), target)
     return spark.table(target)
 
 
 def create_insert_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from farebox.session import run_database
-    from farebox.sinks.tables import create_insert_select
     target = f"{run_database(spark, 'typed')}.test"
     return create_insert_select(spark, read_table(spark, data_dir, "taxi_zones"), target)
 
