@@ -57,14 +57,18 @@ def validate_load_requests(requests: DataFrame) -> DataFrame:
     return judged.select("run_id", accepted.alias("accepted"), "reason", effective.alias("effective_chunksize"))
 
 
+def accepted_requests(requests: DataFrame) -> DataFrame:
+    """The requests that pass every check (a filter on the same rows, no join)."""
+    return requests.where(refusal_reason(requests).isNull())
+
+
 def final_table_sources(requests: DataFrame) -> DataFrame:
     """For each target table, the accepted request whose data it finally holds.
 
     Every accepted load replaces its target, so the latest requested_at wins,
     ties going to the larger run_id.  Targets are compared in catalog form.
     """
-    verdicts = validate_load_requests(requests).where("accepted").select("run_id")
-    accepted = requests.join(verdicts, "run_id", "left_semi")
+    accepted = accepted_requests(requests)
     table = F.regexp_replace(F.lower(F.col("target_table")), "-", "_")
     latest = F.max(F.struct("requested_at", "run_id"))
     return (accepted.groupBy(table.alias("table_name"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from farebox.functions.parse import PARSE_ERROR_MARKER
-from farebox.plans.load_requests import validate_load_requests
+from farebox.plans.load_requests import accepted_requests
 from farebox.schemas import DECLARED_BY_COLOR
 from farebox.session import check_catalog_name
 from farebox.sinks.tables import replace_table
@@ -35,8 +35,7 @@ BAD_TABLE_NAME = "bad_table_name"
 
 def web_load_plan(requests: DataFrame, base_url: str) -> DataFrame:
     """One row per target whose final accepted request is a monthly download, with its address."""
-    accepted = requests.join(validate_load_requests(requests).where("accepted").select("run_id"),
-                             "run_id", "left_semi")
+    accepted = accepted_requests(requests)
     table = F.regexp_replace(F.lower(F.col("target_table")), "-", "_")
     final = F.max(F.struct("requested_at", "run_id", "loader", "color", "year", "month"))
     per_table = accepted.groupBy(table.alias("table_name")).agg(final.alias("r"))
