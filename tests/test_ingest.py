@@ -171,3 +171,17 @@ def test_positions_follow_a_file_replaced_in_the_same_session(spark, scratch_dir
     write(path, [yellow_line(total=f"{i}.00") for i in range(5)])
     rows = csv.read_csv_indexed(spark, path).collect()
     assert sorted((r["index"], r.total_amount) for r in rows) == [(i, f"{i}.00") for i in range(5)]
+
+
+def test_strict_parsing_fails_whatever_the_ansi_setting(spark):
+    # Made-up cells; '1.5' is deliberately not a whole number.
+    df = spark.createDataFrame([("1",), ("1.5",)], "v string")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception, match="unparseable cell"):
+                parse_columns(df, {"v": "long"}, FAIL).collect()
+            assert [r.v for r in parse_columns(df, {"v": "long"}, NULL).collect()] == [1, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
