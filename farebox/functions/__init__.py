@@ -8,7 +8,6 @@ from farebox.functions.parse import (
     PARSE_ERROR_MARKER,
     cast_columns,
     cell_is_bad,
-    first_bad_cell,
     parse_and_flag,
     parse_cell,
     parse_columns,
@@ -18,7 +17,7 @@ from farebox.functions.parse import (
 )
 
 __all__ = [
-    "FAIL", "NULL", "PARSE_ERROR_MARKER", "cast_columns", "cell_is_bad", "first_bad_cell",
+    "FAIL", "NULL", "PARSE_ERROR_MARKER", "cast_columns", "cell_is_bad",
     "in_range", "is_missing", "money_avg", "money_sum", "month_start", "nan_to_null", "ntz_literal",
     "normalize_nulls", "null_if_missing", "on_day", "parse_and_flag", "parse_cell", "parse_columns",
     "parse_timestamps", "pickup_date", "typed_yellow", "yellow_kinds",

@@ -126,19 +126,6 @@ def typed_yellow(df: DataFrame, on_error: str = FAIL, keep: Iterable[str] = ())
     return typed_frame(df, YELLOW_DECLARED, on_error, keep)
 
 
-def first_bad_cell(df: DataFrame, columns: Iterable[tuple[str, str]] = YELLOW_DECLARED) -> DataFrame:
-    """Add bad_column and bad_value: the first column, in the given order, whose cell fails to parse.
-
-    Each cell is checked once, in a projection of its own; both outputs read the flags.
-    """
-    pairs = list(columns)
-    flags = [f"__bad_{i}" for i in range(len(pairs))]
-    staged = df.select("*", *[cell_is_bad(F.col(n), k).alias(f) for (n, k), f in zip(pairs, flags)])
-    bad_column = F.coalesce(*[F.when(F.col(f), F.lit(n)) for (n, _), f in zip(pairs, flags)])
-    bad_value = F.coalesce(*[F.when(F.col(f), F.col(n)) for (n, _), f in zip(pairs, flags)])
-    return staged.select(*df.columns, bad_column.alias("bad_column"), bad_value.alias("bad_value"))
-
-
 def parse_and_flag(df: DataFrame, declared=YELLOW_DECLARED, keep: Iterable[str] = ()) -> DataFrame:
     """Typed declared columns (lenient) plus bad_column and bad_value, parsing each cell once.
 
