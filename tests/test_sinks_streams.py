@@ -111,3 +111,13 @@ def test_stream_progress_defaults_to_the_shared_checkpoint_folder(spark, green,
     streams.dedupe_stream(spark, source, green.schema, out)
     assert spark.read.parquet(out).count() == green.distinct().count()
     assert streams.progress_folder(spark, out, None).startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
+
+
+def test_tables_read_back_by_the_requested_name(spark, green):
+    from farebox.sources.tables import read_catalog_table, read_database_table
+
+    tables.replace_table(spark, green, "Green_Tripdata_2024-06")
+    assert read_catalog_table(spark, "green_tripdata_2024-06").count() == 4
+    url = "jdbc:derby:memory:farebox_names;create=true"
+    jdbc.write_jdbc(green, url, "Green_Tripdata_2024-06")
+    assert read_database_table(spark, url, "Green_Tripdata_2024-06").count() == 4
