@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, cell_is_bad, typed_frame
+from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, parse_and_flag, typed_frame
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
 from farebox.session import broadcast_if_small, local_table, output_root, run_database, spread, unique_suffix
@@ -144,27 +144,29 @@ def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows:
 def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> DataFrame:
     """Load every delivered yellow file of a landing folder and report rows loaded per delivery and in total.
 
-    Files are named ``<received yyyyMMddTHHmmss>_<source file>``.  One scan of
-    the folder counts each delivery's lines and unparseable lines; deliveries
-    without bad lines are then loaded together in one write, whose observed
-    row count is the total.  A delivery that fails reports no row and is not
-    in the total.
+    Files are named ``<received yyyyMMddTHHmmss>_<source file>``.  Every cell
+    is parsed once: the typed lines, flagged with their first bad cell, are
+    cached; one aggregate over them finds the deliveries without bad lines,
+    and those deliveries' rows are written in one job whose observed row
+    count is the total.  For such deliveries lenient typing equals strict
+    typing.  A delivery that fails reports no row and is not in the total.
     """
     text = read_csv_text(spark, landing_dir)
     lines = text.select(*landing_delivery(F.col("_metadata.file_path")), *YELLOW_COLUMNS)
-    any_bad = F.lit(False)
-    for name, kind in YELLOW_DECLARED:
-        any_bad = any_bad | cell_is_bad(F.col(name), kind)
-    # One row per delivered file: a small table, kept for the load and the report.
-    per_delivery = local_table(lines.groupBy("source_file", "received_at")
-                                    .agg(F.count(F.lit(1)).alias("rows_loaded"),
-                                         F.count_if(any_bad).alias("bad_lines"))
-                                    .where(F.col("bad_lines") == 0)
-                                    .drop("bad_lines"))
-    good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
-    good = lines.join(good_deliveries, ["source_file", "received_at"], "left_semi")
-    typed = typed_frame(good, YELLOW_DECLARED, FAIL, keep=["source_file", "received_at"])
-    total = replace_table(spark, typed, target_table)
+    flagged = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at"]).cache()
+    try:
+        # One row per delivered file: a small table, kept for the load and the report.
+        per_delivery = local_table(flagged.groupBy("source_file", "received_at")
+                                          .agg(F.count(F.lit(1)).alias("rows_loaded"),
+                                               F.count_if(F.col("bad_column").isNotNull()).alias("bad_lines"))
+                                          .where(F.col("bad_lines") == 0)
+                                          .drop("bad_lines"))
+        good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
+        good = (flagged.join(good_deliveries, ["source_file", "received_at"], "left_semi")
+                       .select("source_file", "received_at", *YELLOW_COLUMNS))
+        total = replace_table(spark, good, target_table)
+    finally:
+        flagged.unpersist()
     total_row = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
                                       F.lit(None).cast("timestamp_ntz").alias("received_at"),
                                       F.lit(total).cast("long").alias("rows_loaded"))
