@@ -11,7 +11,12 @@ MONTH_PARTITIONS = ("source_year", "source_month")
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
-    """Write `df` as Parquet at `path`, replacing what was there; return rows written."""
+    """Write `df` as Parquet at `path`, replacing what was there; return rows written.
+
+    A plain path overwrite clears the path before writing, so a failed write
+    leaves it empty; catalog tables (`sinks.tables.replace_table`) keep the old
+    rows readable instead.
+    """
     observed = Observation(f"parquet_{unique_suffix()}")
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     return int(observed.get["rows"])
