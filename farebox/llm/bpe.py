@@ -239,7 +239,7 @@ def decode_ids(df: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: st
     packed = df.select(F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"), F.col(f"`{ids_col}`").alias("ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(labels.value, pa.large_string())
+        table = pa.array(labels.value, pa.string())
         for batch in batches:
             ids = batch.column(1)
             step = max(1, len(ids) * SLICE_CHARS // max(1, 4 * len(ids.flatten())))
@@ -253,8 +253,8 @@ def decode_ids(df: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: st
                     there = words.is_valid()
                     sizes = np.bincount(owner[there.to_numpy(zero_copy_only=False)], minlength=len(part))
                     words = words.drop_null()
-                lists = pa.LargeListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int64()), words)
-                text = pc.if_else(part.is_valid(), pc.binary_join(lists, " "), None).cast(pa.string())
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), words)
+                text = pc.if_else(part.is_valid(), pc.binary_join(lists, " "), None)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, step), text], ["rest", "text"])
 
     kinds = packed.select("rest").schema.add("text", "string")

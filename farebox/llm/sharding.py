@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from farebox.llm.runtime import read_table
 
 SHARDS = 24
-# Blocks and pages (the parts a shard is permuted in) hold about this many rows,
+# Blocks, and pages (the parts a shard is permuted in), hold about this many rows,
 # but a table is cut in 64 blocks at least, so that small tables use all cores.
-ROWS_PER_BLOCK, LEAST_BLOCKS = 500_000, 64
+ROWS_PER_BLOCK, ROWS_PER_PAGE, LEAST_BLOCKS = 200_000, 50_000, 64
 
 
 def draw_hypergeometric(rng: random.Random, good: int, bad: int, drawn: int) -> int:
@@ -95,7 +95,7 @@ def shuffle_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 0, keys
     plan = spark.range(1).select(F.posexplode(F.from_json(F.lit(str(ends)), "array<array<long>>")).alias("block", "ends"))
 
     # The rows travel as one struct, so that their column names are free.
-    pages = max(1, -(-rows // (shards * ROWS_PER_BLOCK)))
+    pages = max(1, -(-rows // (shards * ROWS_PER_PAGE)))
     work = df.select(F.struct("*").alias("row"), block.alias("block"), drawn(2).alias("a"), drawn(3).alias("b"),
                      F.pmod(drawn(4), F.lit(pages)).alias("page"))
     in_block = Window.partitionBy("block").orderBy("a", "b")
