@@ -79,7 +79,11 @@ def segments(hasher: ByteHasher, data: np.ndarray, offsets: np.ndarray, window:
 
 
 def _segment_rows(docs: DataFrame, window: int) -> DataFrame:
-    """id, anchor (its hash), whole (hash of the segment), lead (bytes before the anchor), start and windows of every segment."""
+    """id, anchor (its hash), whole (hash of the segment) and place of every segment.
+
+    A place packs where the segment starts, the bytes before its anchor and the
+    number of its windows into one number, since there are many segments.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ByteHasher()
@@ -90,12 +94,12 @@ def _segment_rows(docs: DataFrame, window: int) -> DataFrame:
                 if len(owner):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(owner + done)), pa.array(hasher.hashes(anchor, anchor + ANCHOR).view(np.int64)),
-                         pa.array(hasher.hashes(first, last + window).view(np.int64)), pa.array((anchor - first).astype(np.int32)),
-                         pa.array((first - offsets[owner]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
-                        ["id", "anchor", "whole", "lead", "start", "windows"])
+                         pa.array(hasher.hashes(first, last + window).view(np.int64)),
+                         pa.array((first - offsets[owner]) << 32 | (anchor - first) << 16 | last - first + 1)],
+                        ["id", "anchor", "whole", "place"])
                 done += len(offsets) - 1
 
-    return docs.mapInArrow(find, "id long, anchor long, whole long, lead int, start int, windows int")
+    return docs.mapInArrow(find, "id long, anchor long, whole long, place long")
 
 
 def _compare(window: int):
@@ -149,19 +153,21 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     `n_spans` (removed stretches).  A null text counts as empty.  Ids have to be
     unique; texts without an id are neither cut nor compared.  Other columns stay.
     """
-    if window < 2 * ANCHOR:
-        raise ValueError(f"window must be at least {2 * ANCHOR}")
+    if not 2 * ANCHOR <= window < 1 << 16:
+        raise ValueError(f"window must be between {2 * ANCHOR} and {(1 << 16) - 1}")
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     rows = _segment_rows(docs, window)
+    start, lead, windows = (F.expr(e).cast("int").alias(n) for n, e in (
+        ("start", "shiftright(place, 32)"), ("lead", "shiftright(place, 16) & 65535"), ("windows", "place & 65535")))
     # Equal segments are counted as one class, with one of them to stand for it.
-    key = ["anchor", "whole", "lead", "windows"]
-    classes = durable(rows.groupBy(*key).agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("one")))
-    repeated = rows.join(classes.where("copies > 1").select(*key), key, "left_semi").select("id", "start", "windows")
+    classes = durable(rows.groupBy("whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "place", "anchor")).alias("one")))
+    repeated = rows.join(classes.where("copies > 1").select("whole"), "whole", "left_semi").select("id", start, windows)
 
     # Different segments with one anchor: bring their texts together.
-    several = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = (classes.join(several, "anchor").select("one.id", F.struct("one.start", "anchor", "lead", "windows").alias("s"))
-                     .groupBy("id").agg(F.collect_list("s").alias("s")))
+    ones = classes.select("one.*")
+    several = ones.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    wanted = (ones.join(several, "anchor").select("id", F.struct(start, "anchor", lead, windows).alias("s"))
+                  .groupBy("id").agg(F.collect_list("s").alias("s")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
