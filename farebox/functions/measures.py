@@ -16,20 +16,21 @@ from pyspark.sql import functions as F
 MONEY_SUM_TYPE = "decimal(24,6)"
 
 
-def _money(amount: Column) -> Column:
-    """An amount as fixed-point decimal; NaN, infinities and out-of-range values count as missing."""
-    return amount.try_cast(MONEY_SUM_TYPE)
-
-
 def money_sum(amount: Column) -> Column:
-    """Exact sum of the non-null amounts as double; null when there are none."""
-    return F.sum(_money(amount)).cast("double")
+    """Sum of the non-null amounts as double; null when there are none.
+
+    The sum is exact unless the group holds a NaN, an infinity or an amount
+    beyond the fixed-point range; such a group is added up in floating point,
+    so that no amount is left out.
+    """
+    fixed = amount.try_cast(MONEY_SUM_TYPE)
+    inexact = F.count(amount) > F.count(fixed)
+    return F.when(inexact, F.sum(amount.cast("double"))).otherwise(F.sum(fixed).cast("double"))
 
 
 def money_avg(amount: Column) -> Column:
-    """Mean of the non-null amounts; null when there are none."""
-    value = _money(amount)
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+    """Mean of the non-null amounts, from the same sum; null when there are none."""
+    return F.try_divide(money_sum(amount), F.count(amount))
 
 
 def pickup_date(ts: Column) -> Column:

@@ -22,6 +22,7 @@ UNSUPPORTED_FORMAT = "unsupported_format"
 BAD_PERIOD = "bad_period"
 BAD_CHUNKSIZE = "bad_chunksize"
 MISSING_FILE = "missing_file"
+UNREADABLE_FILE = "unreadable_file"
 
 
 def path_suffix(path: Column) -> Column:
@@ -121,7 +122,8 @@ def scan_auto_format(requests: DataFrame, root: str) -> DataFrame:
 
     Paths resolve under `root`.  format is 'csv' or 'parquet' by last suffix
     (any case), else null; error is 'unsupported_format' for other suffixes,
-    'missing_file' when no readable file is at a supported path, else null.
+    'missing_file' when nothing is at a supported path, 'unreadable_file' when
+    what is there does not open, else null.
     The file probes run on the executors; nothing is written.
     """
     file_loads = requests.where(F.col("loader") == "file").select(
@@ -133,5 +135,6 @@ def scan_auto_format(requests: DataFrame, root: str) -> DataFrame:
     probed = probe_files(located)
     joined = file_loads.join(probed, file_loads["run_id"] == probed["key"], "left")
     error = (F.when(F.col("format").isNull(), F.lit(UNSUPPORTED_FORMAT))
-              .when(~F.coalesce(F.col("exists") & F.col("readable"), F.lit(False)), F.lit(MISSING_FILE)))
+              .when(~F.coalesce("exists", F.lit(False)), F.lit(MISSING_FILE))
+              .when(~F.coalesce("readable", F.lit(False)), F.lit(UNREADABLE_FILE)))
     return joined.select("run_id", "format", error.alias("error"))

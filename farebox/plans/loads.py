@@ -26,9 +26,11 @@ from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, replace_table
 from farebox.sources.csv import (
+    HEADER_MISMATCH,
     check_header,
     header_names,
     read_csv_first_rows,
+    read_csv_lines,
     read_csv_text,
     with_row_index,
 )
@@ -42,8 +44,8 @@ ZONE_DECLARED = (("LocationID", LONG), ("Borough", STRING), ("Zone", STRING), ("
 
 
 def is_parse_failure(error: BaseException) -> bool:
-    """True when a failed job failed on an unparseable cell (not on infrastructure)."""
-    return PARSE_ERROR_MARKER in str(error)
+    """True when a job failed on the data (a cell, a line or a header that does not parse), not on infrastructure."""
+    return any(sign in str(error) for sign in (PARSE_ERROR_MARKER, "MALFORMED_RECORD_IN_PARSING", HEADER_MISMATCH))
 
 
 @dataclass
@@ -149,16 +151,18 @@ def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> Data
     cached; one aggregate over them finds the deliveries without bad lines,
     and those deliveries' rows are written in one job whose observed row
     count is the total.  For such deliveries lenient typing equals strict
-    typing.  A delivery that fails reports no row and is not in the total.
+    typing.  A delivery that fails reports no row and is not in the total: one
+    with an unparseable cell, a line of the wrong length or other column names.
     """
-    text = read_csv_text(spark, landing_dir)
-    lines = text.select(*landing_delivery(F.col("_metadata.file_path")), *YELLOW_COLUMNS)
-    flagged = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at"]).cache()
+    files = [r.path for r in spark.read.format("binaryFile").load(landing_dir).select("path").collect()]
+    text = read_csv_lines(spark, files, YELLOW_COLUMNS)
+    lines = text.select(*landing_delivery(F.col("file_path")), *YELLOW_COLUMNS, "malformed")
+    flagged = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at", "malformed"]).cache()
     try:
         # One row per delivered file: a small table, kept for the load and the report.
         per_delivery = local_table(flagged.groupBy("source_file", "received_at")
                                           .agg(F.count(F.lit(1)).alias("rows_loaded"),
-                                               F.count_if(F.col("bad_column").isNotNull()).alias("bad_lines"))
+                                               F.count_if(F.col("malformed") | F.col("bad_column").isNotNull()).alias("bad_lines"))
                                           .where(F.col("bad_lines") == 0)
                                           .drop("bad_lines"))
         good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
@@ -179,11 +183,12 @@ def load_month(spark: SparkSession, path: str, dataset_path: str, year: int, mon
     try:
         rows = overwrite_month(read_month_file(spark, path, with_index=False), dataset_path, year, month)
         return LoadResult(target, rows)
-    except (Py4JJavaError, PySparkException) as error:
+    except (Py4JJavaError, PySparkException, ValueError) as error:
         if not is_parse_failure(error):
             raise
-        log.warning("month %04d-%02d not loaded: unparseable cell", year, month)
-        return LoadResult(target, None, "unparseable cell")
+        reason = "unparseable cell" if PARSE_ERROR_MARKER in str(error) else "malformed file"
+        log.warning("month %04d-%02d not loaded: %s", year, month, reason)
+        return LoadResult(target, None, reason)
 
 
 def backfill_months(spark: SparkSession, files: Iterable[tuple[int, int, str]], dataset_path: str,

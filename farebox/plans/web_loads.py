@@ -1,29 +1,31 @@
 """Load requested monthly trip files straight from a web address into their tables.
 
-Requests are judged as in `load_requests`; every accepted load replaces its
-target, so only the final accepted request of each target decides what it
-holds.  Targets whose final request is a monthly download are loaded from
-``<base_url>/<color>_tripdata_<YYYY>-<MM>.csv.gz``.  Addresses are probed in
-parallel first; each reachable file is then read (one task per address),
-typed by its color's declared columns, and replaces its target.  The result
-is a report with one row per target.
+Requests are judged as in `load_requests`.  The latest accepted request of a
+target that can be loaded decides what the target holds; if a download fails,
+the one before it has its turn.  A target whose turn falls to a file load is
+left to that loader.  Each distinct address
+(``<base_url>/<color>_tripdata_<YYYY>-<MM>.csv.gz``) is downloaded once, and
+several at a time.  The result is a report with one row per monthly request.
 """
 
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
-from farebox.functions.parse import PARSE_ERROR_MARKER
+from farebox.functions.parse import FAIL, typed_frame
 from farebox.plans.load_requests import accepted_requests
+from farebox.plans.loads import is_parse_failure
 from farebox.schemas import DECLARED_BY_COLOR
-from farebox.session import check_catalog_name
+from farebox.session import check_catalog_name, checkpoint_dir
 from farebox.sinks.tables import replace_table
-from farebox.sources.url import probe_urls, read_url_typed
+from farebox.sources.csv import check_header
+from farebox.sources.url import probe_urls, read_url_text
 
 log = logging.getLogger(__name__)
 
@@ -31,46 +33,64 @@ REPORT_SCHEMA = "table_name string, run_id long, url string, rows_loaded long, e
 UNREACHABLE = "unreachable"
 UNPARSEABLE = "unparseable_cell"
 BAD_TABLE_NAME = "bad_table_name"
+SUPERSEDED = "superseded"
+PARALLEL_DOWNLOADS = 8
 
 
 def web_load_plan(requests: DataFrame, base_url: str) -> DataFrame:
-    """One row per target whose final accepted request is a monthly download, with its address."""
+    """Accepted requests that no later file load overrides, monthly ones with their address, latest first per target."""
     accepted = accepted_requests(requests)
     table = F.regexp_replace(F.lower(F.col("target_table")), "-", "_")
-    final = F.max(F.struct("requested_at", "run_id", "loader", "color", "year", "month"))
-    per_table = accepted.groupBy(table.alias("table_name")).agg(final.alias("r"))
-    monthly = per_table.where(F.col("r.loader") == "monthly")
-    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("r.color"), F.lit("_tripdata_"),
-                   F.lpad(F.col("r.year").cast("string"), 4, "0"), F.lit("-"),
-                   F.lpad(F.col("r.month").cast("string"), 2, "0"), F.lit(".csv.gz"))
-    return monthly.select("table_name", F.col("r.run_id").alias("run_id"), F.col("r.color").alias("color"),
-                          url.alias("url"))
+    url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("color"), F.lit("_tripdata_"),
+                   F.lpad(F.col("year").cast("string"), 4, "0"), F.lit("-"),
+                   F.lpad(F.col("month").cast("string"), 2, "0"), F.lit(".csv.gz"))
+    latest = Window.partitionBy("table_name").orderBy(F.desc("requested_at"), F.desc("run_id"))
+    ranked = accepted.select(table.alias("table_name"), "run_id", "requested_at", "loader", "color", url.alias("url"))
+    ranked = ranked.withColumn("turn", F.row_number().over(latest)).withColumn(
+        "files_before", F.count_if(F.col("loader") == "file").over(latest))
+    return ranked.where("files_before = 0").select("table_name", "run_id", "color", "url", "turn")
+
+
+def _download(spark: SparkSession, url: str, color: str) -> DataFrame | str:
+    """The typed rows at an address, written to the checkpoint folder, or why there are none."""
+    try:
+        declared = DECLARED_BY_COLOR[color]
+        text = read_url_text(spark, [url])
+        check_header(text.columns, [n for n, _ in declared])
+        # One task reads an address in file order, so that a line's ID in it is its position.
+        placed = text.withColumn("index", F.monotonically_increasing_id()) if color == "yellow" else text
+        return typed_frame(placed, declared, FAIL, keep=["index"] if color == "yellow" else []).checkpoint()
+    except (Py4JJavaError, PySparkException, ValueError) as error:
+        if not is_parse_failure(error):
+            raise
+        log.warning("%s does not parse", url)
+        return UNPARSEABLE
 
 
 def ingest_from_web(spark: SparkSession, requests: DataFrame, base_url: str, database: str | None = None) -> DataFrame:
-    """Download and load the file of each target's final monthly request; report rows or the error per target."""
-    plan = web_load_plan(requests, base_url)
-    probed = probe_urls(plan.select(F.col("run_id").alias("key"), "url"))
-    targets = (plan.join(probed, plan["run_id"] == probed["key"], "left")
-                   .select("table_name", "run_id", "color", "url", "reachable")
-                   .orderBy("table_name").collect())
-    report = []
-    for t in targets:
-        if not t.reachable:
-            report.append((t.table_name, t.run_id, t.url, None, UNREACHABLE))
-            continue
-        try:
-            name = check_catalog_name(t.table_name)
-        except ValueError:
-            report.append((t.table_name, t.run_id, t.url, None, BAD_TABLE_NAME))
-            continue
-        target = f"{database}.{name}" if database else name
-        try:
-            rows = replace_table(spark, read_url_typed(spark, [t.url], DECLARED_BY_COLOR[t.color]), target)
-            report.append((t.table_name, t.run_id, t.url, rows, None))
-        except (Py4JJavaError, PySparkException) as error:
-            if PARSE_ERROR_MARKER not in str(error):
-                raise
-            log.warning("%s not loaded from %s: unparseable cell", target, t.url)
-            report.append((t.table_name, t.run_id, t.url, None, UNPARSEABLE))
+    """Load each target from its latest monthly request that can be loaded; report rows or the reason per request.
+
+    Yellow tables carry each line's position in its file as `index`.
+    """
+    checkpoint_dir(spark)
+    plan = web_load_plan(requests, base_url).collect()  # one row per request that a person made
+    addresses = {r.url: r.color for r in plan}
+    probed = probe_urls(spark.createDataFrame(list(enumerate(addresses)), "key long, url string")) if addresses else None
+    reachable = {r.key for r in probed.where("reachable").collect()} if probed is not None else set()
+    wanted = {url: color for k, (url, color) in enumerate(addresses.items()) if k in reachable}
+    with ThreadPoolExecutor(max_workers=PARALLEL_DOWNLOADS) as pool:
+        found = dict(zip(wanted, pool.map(lambda u: _download(spark, u, wanted[u]), wanted)))
+    report, loaded = [], set()
+    for r in sorted(plan, key=lambda r: (r.table_name, r.turn)):
+        rows, got = None, found.get(r.url, UNREACHABLE)
+        if r.table_name in loaded:
+            got = SUPERSEDED
+        elif not isinstance(got, str):
+            try:
+                name = check_catalog_name(r.table_name)
+                rows, got = replace_table(spark, got, f"{database}.{name}" if database else name), None
+                loaded.add(r.table_name)
+            except ValueError:
+                got = BAD_TABLE_NAME
+        report.append((r.table_name, r.run_id, r.url, rows, got))
     return spark.createDataFrame(report, REPORT_SCHEMA)

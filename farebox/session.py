@@ -48,23 +48,27 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
 
 
-_SMALL_PLANS: dict[tuple[str, int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark `df` for broadcast only after counting it.
+    """Mark a computed table for broadcast only after counting it, on every call.
 
     If it holds more than `max_rows` rows it is returned unmarked and the join
-    shuffles on its key instead.  The count reads at most `max_rows` + 1 rows
-    and the verdict is remembered per plan for the session, so a dimension
-    read by many queries is counted once.  Nothing is cached: a later read of
-    replaced files never meets stale rows.
+    shuffles on its key instead.  The count reads at most `max_rows` + 1 rows.
+    A plain file scan is returned unmarked as well, since Spark knows the size
+    of the files and broadcasts small ones by itself.
     """
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
-    if key not in _SMALL_PLANS:
-        _SMALL_PLANS[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SMALL_PLANS[key] else df
+    spark = df.sparkSession
+    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
+    if max_rows is None and _scan_below_threshold(df):
+        return df
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+def _scan_below_threshold(df: DataFrame) -> bool:
+    """Whether `df` only filters or projects files that Spark's own rule broadcasts."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    steps = {line.strip(" +-:").split(" ")[0] for line in plan.toString().strip().split("\n")}
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return steps <= {"Project", "Filter", "Relation", "LogicalRelation"} and int(plan.stats().sizeInBytes()) <= threshold
 
 
 def local_table(df: DataFrame) -> DataFrame:

@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import logging
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +39,11 @@ def qualified(name: str) -> str:
 
 
 def _column_ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def version_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -54,15 +56,31 @@ def point_table(spark: SparkSession, name: str, location: str, schema: T.StructT
                 partition_by: tuple[str, ...] = ()) -> None:
     """(Re)define `name` as an external Parquet table over `location`.
 
-    Dropping the old definition does not touch its files.  The window between
-    drop and create is a metadata operation only.
+    The new definition is completed under another name first, so a failure
+    there leaves the old table alone.  The two then change names, and if that
+    fails the old table gets its name back.  No step touches the old files.
     """
-    target = qualified(name)
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {target} ({_column_ddl(schema)}) USING parquet{partitioned} LOCATION '{location}'")
+    target, suffix = qualified(name), unique_suffix()
+    fresh, former = (qualified(f"{name}__{role}_{suffix}") for role in ("new", "old"))
+    partitioned = f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {fresh} ({_column_ddl(schema)}) USING parquet{partitioned} LOCATION '{location}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE {target} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+    replaced = spark.catalog.tableExists(target)
+    if replaced:
+        spark.sql(f"ALTER TABLE {target} RENAME TO {former}")
+    try:
+        _take_name(spark, fresh, target)
+    except Exception:
+        if replaced:
+            spark.sql(f"ALTER TABLE {former} RENAME TO {target}")
+        raise
+    if replaced:
+        spark.sql(f"DROP TABLE {former}")
+
+
+def _take_name(spark: SparkSession, fresh: str, target: str) -> None:
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,
@@ -90,14 +108,11 @@ def create_empty_table(spark: SparkSession, df: DataFrame, name: str, root: str
     return spark.sql(f"SHOW CREATE TABLE {qualified(name)}").first()[0]
 
 
-# Widenings an append accepts without looking at values.
-_SAFE_WIDENING = {
-    ("byte", "short"), ("byte", "int"), ("byte", "long"), ("short", "int"), ("short", "long"),
-    ("int", "long"), ("byte", "double"), ("short", "double"), ("int", "double"), ("long", "double"),
-    ("float", "double"), ("date", "timestamp_ntz"),
-}
-_INTEGRAL = {"byte", "short", "int", "long"}
-_FRACTIONAL = {"float", "double"}
+# Widenings an append accepts without looking at values, by the types' SQL names.
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+_FRACTIONAL = ("float", "double")
+_SAFE_WIDENING = {(a, b) for i, a in enumerate(_INTEGRAL) for b in (*_INTEGRAL[i + 1 :], "double")} | {
+    ("float", "double"), ("date", "timestamp_ntz")}
 
 
 def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -144,20 +159,17 @@ def append_to_table(spark: SparkSession, df: DataFrame, name: str) -> int:
 def create_insert_select(spark: SparkSession, zones: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Create a table (id int, name varchar(50)), insert every zone as (LocationID, Zone), read it back.
 
-    The insert is one statement: a Zone longer than 50 characters or an ID
-    outside the int range fails it as a whole, and the table stays empty.
+    A Zone longer than 50 characters (trailing blanks count) or an ID outside
+    the int range refuses the insert as a whole, and the table stays empty.
+    Any other failure is raised.
     """
     target = qualified(name)
-    location = version_folder(spark, name, root)
+    create_table = f"CREATE TABLE {target} (id INT, name VARCHAR(50)) USING parquet LOCATION '{version_folder(spark, name, root)}'"
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"CREATE TABLE {target} (id INT, name VARCHAR(50)) USING parquet LOCATION '{location}'")
-    view = f"zones_{unique_suffix()}"
-    zones.createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT INTO {target} SELECT LocationID, Zone FROM {view}")
-    except (Py4JJavaError, PySparkException) as error:
-        # The statement failed as a whole; the table stays empty and is still read back.
-        log.warning("insert into %s failed: %s", target, str(error).splitlines()[0])
-    finally:
-        spark.catalog.dropTempView(view)
+    spark.sql(create_table)
+    unfit = zones.where((F.length("Zone") > 50) | (F.col("LocationID").isNotNull() & F.col("LocationID").try_cast("int").isNull()))
+    if unfit.isEmpty():
+        zones.select(F.col("LocationID").cast("int").alias("id"), F.col("Zone").alias("name")).write.insertInto(target)
+    else:
+        log.warning("nothing inserted into %s: a zone does not fit its columns", target)
     return spark.sql(f"SELECT * FROM {target}")

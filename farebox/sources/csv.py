@@ -11,6 +11,8 @@ silently shifting values between columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,20 +21,31 @@ from pyspark.sql import types as T
 from farebox.functions.nulls import normalize_nulls
 from farebox.functions.parse import DECIMAL_TEXT, FAIL, typed_frame
 from farebox.schemas import YELLOW_DECLARED
-from farebox.session import broadcast_if_small, local_table
+from farebox.session import broadcast_if_small, checkpoint_dir
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]{1,18}$"
+HEADER_MISMATCH = "CSV header does not match the declared columns"
+
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def _paths(paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def column_names(header: Sequence[str]) -> list[str]:
+    """Names for the cells of a header as Spark gives them: `_c<position>` for an empty one, a position after a repeated one."""
+    lower = [h.lower() for h in header]
+    return [f"_c{i}" if not h else f"{h}{i}" if lower.count(h.lower()) > 1 else h for i, h in enumerate(header)]
+
+
 def header_names(spark: SparkSession, paths) -> list[str]:
-    """Column names from the header of the first file (reads one line); an empty file has none and fails."""
-    names = spark.read.options(**CSV_OPTIONS).csv(_paths(paths)).columns
+    """Column names from the header of the first file (reads one line); an empty file has none and fails.
+
+    An empty name becomes `_c` and its position; a repeated one gets its position as a suffix.
+    """
+    names = spark.read.options(**CSV_OPTIONS).csv(_paths(paths)[0]).columns
     if not names:
         raise ValueError(f"no header line in {paths}")
     return names
@@ -41,19 +54,55 @@ def header_names(spark: SparkSession, paths) -> list[str]:
 def read_csv_text(spark: SparkSession, paths, names: Sequence[str] | None = None) -> DataFrame:
     """Every cell as text under the header's names; an empty cell is null.
 
-    Each file's header must match `names` (default: the first file's header).
+    With several files, each is read under its own header and the columns are
+    matched by name, so their order may differ; a file with other names fails.
+    `names` gives the order of the result (default: the first file's).
+    """
+    files = _paths(paths)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for path, own in zip(files, pool.map(lambda f: tuple(header_names(spark, f)), files)):
+            by_header.setdefault(own, []).append(path)
+    names = list(names or next(iter(by_header)))
+    parts = []
+    for own, same in by_header.items():
+        check_header(own, names)
+        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in own])
+        part = spark.read.schema(schema).options(**CSV_OPTIONS).csv(same)
+        parts.append(part if len(by_header) == 1 and list(own) == names else
+                     part.select(*[F.col(f"`{n}`") for n in names]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_csv_lines(spark: SparkSession, paths, names: Sequence[str], flag: str = "malformed") -> DataFrame:
+    """Like `read_csv_text`, but a bad line or file is marked in the boolean column `flag` instead of failing the read.
+
+    Marked are lines with too few or too many fields, and every line of a file
+    whose header lacks one of `names` or has others.
     """
-    names = list(names or header_names(spark, paths))
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-                 .csv(_paths(paths)))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    files = _paths(paths)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for path, own in zip(files, pool.map(lambda f: tuple(spark.read.options(**CSV_OPTIONS).csv(f).columns), files)):
+            by_header.setdefault(own if sorted(own) == sorted(names) else (), []).append(path)
+    parts = []
+    for own, same in by_header.items():
+        if own:
+            schema = T.StructType([T.StructField(n, T.StringType(), True) for n in (*own, "__line")])
+            part = (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+                         .option("columnNameOfCorruptRecord", "__line").option("columnPruning", "false").csv(same))
+            cells, bad = [F.col(f"`{n}`") for n in names], F.col("__line").isNotNull()
+        else:
+            part, cells, bad = spark.read.text(same), [F.lit(None).cast("string").alias(n) for n in names], F.lit(True)
+        parts.append(part.select(*cells, bad.alias(flag), F.col("_metadata.file_path").alias("file_path")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_header(names: Sequence[str], declared: Sequence[str]) -> None:
     if sorted(names) != sorted(declared):
         missing = sorted(set(declared) - set(names))
         extra = sorted(set(names) - set(declared))
-        raise ValueError(f"CSV header does not match the declared columns (missing {missing}, unexpected {extra})")
+        raise ValueError(f"{HEADER_MISMATCH} (missing {missing}, unexpected {extra})")
 
 
 def read_csv_typed(spark: SparkSession, paths, declared=YELLOW_DECLARED, on_error: str = FAIL) -> DataFrame:
@@ -71,28 +120,29 @@ def read_csv_typed(spark: SparkSession, paths, declared=YELLOW_DECLARED, on_erro
 def with_row_index(raw: DataFrame, name: str = "index") -> DataFrame:
     """Add each line's 0-based position within its file, continuous across splits.
 
-    `raw` must come straight from a file scan.  Rows get a position inside
-    their split from a monotonically increasing ID; a small table of row
-    counts per (file, split start) gives each split's offset in its file by a
-    running sum, and is joined back behind a size check.  No global sort or
-    single-partition window over the rows is involved.  Like RDD.zipWithIndex,
-    it costs one extra counting pass over the input.
+    `raw` must come straight from a file scan.  The lines are first written to
+    the checkpoint folder with their split and their place in it, in one scan,
+    so that the counts of the splits and the lines can never come from
+    different layouts.  A small table of row counts per (file, split start)
+    then gives each split's offset in its file by a running sum.  A line whose
+    split has no offset fails the job.  No global sort or single-partition
+    window over the rows is involved.
     """
     columns = raw.columns
+    checkpoint_dir(raw.sparkSession)
     tagged = raw.select(
         "*",
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
-    )
+    ).checkpoint()
     splits = tagged.groupBy("__file", "__block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("__file", "__block", "__first",
-                            F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    # One row per split: collected like RDD.zipWithIndex collects partition sizes.
-    joined = tagged.join(broadcast_if_small(local_table(offsets)), ["__file", "__block"])
-    position = (F.col("__offset") + F.col("__id") - F.col("__first")).cast("long")
-    return joined.select(position.alias(name), *columns)
+    offsets = splits.select("__file", "__block", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias("__offset"))
+    joined = tagged.join(broadcast_if_small(offsets), ["__file", "__block"], "left")
+    lost = F.raise_error(F.concat(F.lit("no offset for a split of "), F.col("__file")))
+    position = F.when(F.col("__offset").isNull(), lost).otherwise(F.col("__offset") + F.col("__id")).cast("long")
+    return joined.select(position.alias(name), *[F.col(f"`{c}`") for c in columns])
 
 
 def read_csv_indexed(spark: SparkSession, path: str, name: str = "index") -> DataFrame:
@@ -112,34 +162,32 @@ def read_csv_first_rows(spark: SparkSession, path: str, n: int = 100, declared=Y
     return typed_frame(indexed.where(F.col("index") < F.lit(n)), declared, on_error, keep=["index"])
 
 
-def infer_column_types(text: DataFrame) -> dict[str, str]:
-    """Type of each text column from all its non-missing values (one aggregate pass).
+def infer_column_types(text: DataFrame) -> list[str]:
+    """Type of each text column, in order, from all its non-missing values (one aggregate pass).
 
-    All whole numbers (up to 18 digits): long, even if some cells are missing.
-    All decimal numbers: double.  Anything else, date-like text included: string.
+    All whole numbers that fit in 64 bits: long, even if some cells are missing.
+    All numbers that a double holds as written: double.  Anything else,
+    date-like text and longer whole numbers included: string.
     """
     checks = []
-    for c in text.columns:
-        value = F.col(c)
-        checks.append(F.bool_and(value.isNull() | value.rlike(WHOLE_NUMBER_TEXT)).alias(f"{c}\u0000long"))
-        checks.append(F.bool_and(value.isNull() | value.rlike(DECIMAL_TEXT)).alias(f"{c}\u0000double"))
-    verdict = text.agg(*checks).first().asDict()
-    kinds = {}
-    for c in text.columns:
-        if verdict[f"{c}\u0000long"] is not False:
-            kinds[c] = "long"
-        elif verdict[f"{c}\u0000double"] is not False:
-            kinds[c] = "double"
-        else:
-            kinds[c] = "string"
-    return kinds
+    for i, c in enumerate(text.columns):
+        value = F.col(f"`{c}`")
+        whole = value.rlike(WHOLE_NUMBER_TEXT)
+        exact = value.try_cast("double").try_cast("decimal(38,0)") == value.try_cast("decimal(38,0)")
+        checks.append(F.bool_and(whole & value.try_cast("long").isNotNull()).alias(f"long{i}"))
+        checks.append(F.bool_and(value.rlike(DECIMAL_TEXT) & (~whole | F.coalesce(exact, F.lit(False)))).alias(f"double{i}"))
+    verdict = text.agg(*checks).first()
+    return ["long" if verdict[f"long{i}"] is not False else "double" if verdict[f"double{i}"] else "string"
+            for i in range(len(text.columns))]
 
 
 def apply_inferred_types(text: DataFrame) -> DataFrame:
     """Normalize missing-value tokens, infer types over the whole input and cast to them."""
-    normalized = normalize_nulls(text, text.columns)
+    names = text.columns
+    safe = text.toDF(*[f"c{i}" for i in range(len(names))])  # a name may hold dots or quotes
+    normalized = normalize_nulls(safe, safe.columns)
     kinds = infer_column_types(normalized)
-    return normalized.select(*[F.col(c).cast(k).alias(c) if k != "string" else F.col(c) for c, k in kinds.items()])
+    return normalized.select(*[F.col(c).cast(k).alias(c) for c, k in zip(safe.columns, kinds)]).toDF(*names)
 
 
 def read_csv_inferred(spark: SparkSession, paths) -> DataFrame:

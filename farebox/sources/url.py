@@ -9,9 +9,10 @@ and are typed by the same Spark expressions as local CSV files.
 from __future__ import annotations
 
 import csv
-import sys
 import gzip
 import io
+import json
+import sys
 import urllib.request
 from collections.abc import Sequence
 
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from farebox.functions.parse import FAIL, typed_frame
-from farebox.sources.csv import apply_inferred_types, check_header
+from farebox.sources.csv import apply_inferred_types, check_header, column_names
 
 # The executor-side code of this module (Python tasks) is shipped with the
 # tasks themselves, so executors need no installed copy of the package.
@@ -52,8 +53,8 @@ class UrlPartition(InputPartition):
 
 
 class UrlCsvReader(DataSourceReader):
-    def __init__(self, urls: list[str], schema: T.StructType):
-        self.urls = urls
+    def __init__(self, urls: list[str], schema: T.StructType, header: list[str]):
+        self.urls, self.header = urls, header
         self.names = [f.name for f in schema.fields]
 
     def partitions(self):
@@ -70,10 +71,12 @@ class UrlCsvReader(DataSourceReader):
         with _open(partition.url) as text:
             reader = csv.reader(text)
             header = next(reader, None)
-            if header != self.names:
+            if header != self.header:
                 raise ValueError(f"header of {partition.url} differs from the first file's header")
             rows = []
             for row in reader:
+                if not row:  # a blank line holds no data
+                    continue
                 if len(row) != len(self.names):
                     raise ValueError(f"malformed line in {partition.url}: {len(row)} fields")
                 rows.append(row)
@@ -85,18 +88,18 @@ class UrlCsvReader(DataSourceReader):
 
 
 class UrlCsvDataSource(DataSource):
-    """Options: ``urls`` (newline-separated addresses) and ``header`` (comma-separated names)."""
+    """Options: ``urls`` (newline-separated addresses) and ``header`` (a JSON list of names)."""
 
     @classmethod
     def name(cls):
         return SOURCE_NAME
 
     def schema(self):
-        names = self.options["header"].split(",")
+        names = column_names(json.loads(self.options["header"]))
         return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
     def reader(self, schema):
-        return UrlCsvReader(self.options["urls"].split(URL_SEPARATOR), schema)
+        return UrlCsvReader(self.options["urls"].split(URL_SEPARATOR), schema, json.loads(self.options["header"]))
 
 
 def read_url_text(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
@@ -108,7 +111,7 @@ def read_url_text(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     names = url_header(urls[0])
     spark.dataSource.register(UrlCsvDataSource)
     return (spark.read.format(SOURCE_NAME).option("urls", URL_SEPARATOR.join(urls))
-                 .option("header", ",".join(names)).load())
+                 .option("header", json.dumps(names)).load())
 
 
 def read_url_csv(spark: SparkSession, urls: Sequence[str]) -> DataFrame:

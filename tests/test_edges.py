@@ -88,12 +88,13 @@ def test_results_do_not_depend_on_partitioning(trips, zones):
     assert a == b
 
 
-def test_money_measures_treat_nan_as_missing(spark):
+def test_money_measures_leave_no_amount_out(spark):
     from pyspark.sql import functions as F
 
     from farebox.functions.measures import money_avg, money_sum
 
-    df = spark.createDataFrame([(1, 10.0), (1, float("nan")), (1, 20.0), (2, None)], "k int, amount double")
+    df = spark.createDataFrame([(1, 10.0), (1, 20.0), (1, None), (2, None), (3, 1e18), (3, 2e18), (4, 1.0), (4, float("inf"))],
+                               "k int, amount double")
     rows = {r.k: (r.total, r.mean) for r in df.groupBy("k").agg(money_sum(F.col("amount")).alias("total"),
                                                                  money_avg(F.col("amount")).alias("mean")).collect()}
-    assert rows == {1: (30.0, 15.0), 2: (None, None)}
+    assert rows == {1: (30.0, 15.0), 2: (None, None), 3: (3e18, 1.5e18), 4: (float("inf"), float("inf"))}

@@ -73,20 +73,22 @@ def test_web_ingest_loads_final_monthly_requests_and_reports_the_rest(spark, scr
     at = dt.datetime(2024, 5, 1)
     rows = [
         (1, at, "monthly", "yellow", 2024, 1, None, "Yellow-Jan", None),
-        (2, at + dt.timedelta(days=1), "monthly", "yellow", 2023, 1, None, "yellow_jan", None),  # later wins
+        (2, at + dt.timedelta(days=1), "monthly", "yellow", 2023, 1, None, "yellow_jan", None),  # cannot be reached, so the one before loads
+        (7, at - dt.timedelta(days=1), "monthly", "yellow", 2024, 2, None, "jan_copy", None),
+        (8, at, "monthly", "yellow", 2024, 1, None, "from_file", None),  # a file load comes later
         (3, at, "monthly", "yellow", 2024, 1, None, "jan_copy", 100),
         (4, at, "monthly", "yellow", 2024, 2, None, "feb", None),
         (5, at, "monthly", "yellow", 2024, 13, None, "bad_period", None),
-        (6, at, "file", "yellow", None, None, "/x.csv", "from_file", None),
+        (9, at + dt.timedelta(days=1), "file", "yellow", None, None, "/x.csv", "from_file", None),
     ]
     schema = ("run_id long, requested_at timestamp_ntz, loader string, color string, year int, month int, "
               "file_path string, target_table string, chunksize long")
     requests = spark.createDataFrame(rows, schema)
-    report = {r.table_name: (r.run_id, r.rows_loaded, r.error)
+    report = {r.run_id: (r.table_name, r.rows_loaded, r.error)
               for r in web_loads.ingest_from_web(spark, requests, f"file://{served}").collect()}
-    assert report == {"yellow_jan": (2, None, "unreachable"), "jan_copy": (3, 3, None),
-                      "feb": (4, None, "unparseable_cell")}
-    assert spark.table("jan_copy").count() == 3
+    assert report == {2: ("yellow_jan", None, "unreachable"), 1: ("yellow_jan", 3, None), 3: ("jan_copy", 3, None),
+                      4: ("feb", None, "unparseable_cell"), 7: ("jan_copy", None, "superseded")}
+    assert sorted(r["index"] for r in spark.table("yellow_jan").collect()) == [0, 1, 2]
 
 
 def test_monthly_load_to_a_database_keeps_old_rows_on_a_bad_file(spark, scratch_dir):
