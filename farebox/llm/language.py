@@ -62,13 +62,13 @@ def pieces(word: str) -> list[str]:
     return [word[i : i + n] for i in range(0, len(word), n)]
 
 
-def run(net: Network, rows: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of both directions at every byte, and what the way back needs."""
+def run(net: Network, rows: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """States of both directions at every byte; `trace` takes what the way back needs."""
     n, length = rows.shape
     h = net.bias.shape[1]
-    states, trace = np.zeros((2, length, n, h), np.float32), []
+    states, even = np.empty((2, length, n, h), net.bias.dtype), bool(rows.all())
     for way in (0, 1):
-        state = np.zeros((n, h), np.float32)
+        state = np.zeros((n, h), net.bias.dtype)
         for t in range(length) if way == 0 else range(length - 1, -1, -1):
             x = net.inputs[way][rows[:, t]]
             r = state @ net.recurrent[way]
@@ -76,11 +76,14 @@ def run(net: Network, rows: np.ndarray) -> tuple[np.ndarray, list]:
             reset, keep = gates[:, :h], gates[:, h:]
             inner = r[:, 2 * h :] + net.bias[way]
             fresh = np.tanh(x[:, 2 * h :] + reset * inner)
-            there = (rows[:, t] > 0)[:, None]
-            trace.append((way, t, state, reset, keep, inner, fresh, there))
-            state = np.where(there, keep * state + (1 - keep) * fresh, state)
-            states[way, t] = state
-    return states, trace
+            new = fresh + keep * (state - fresh)
+            if not even:
+                there = (rows[:, t] > 0)[:, None]
+                new = np.where(there, new, state)
+            if trace is not None:
+                trace.append((way, t, state, reset, keep, inner, fresh, (rows[:, t] > 0)[:, None]))
+            state = states[way, t] = new
+    return states
 
 
 def log_labels(net: Network, states: np.ndarray) -> np.ndarray:
@@ -92,7 +95,8 @@ def log_labels(net: Network, states: np.ndarray) -> np.ndarray:
 
 def gradients(net: Network, rows: np.ndarray, target: np.ndarray) -> tuple[float, Network]:
     """Mean loss of the labels of all bytes, and its gradient by backpropagation through time."""
-    states, trace = run(net, rows)
+    trace: list = []
+    states = run(net, rows, trace)
     labels, there, h = log_labels(net, states), (rows.T > 0)[:, :, None], net.bias.shape[1]
     n = there.sum()
     loss = -float((np.take_along_axis(labels, target[None, :, None], axis=2) * there).sum() / n)
@@ -154,16 +158,16 @@ class WordLabels(dict):
         if not words:
             return
         cut = [pieces(w) for w in words]
-        flat = [p for c in cut for p in c]
+        flat = [b" " + p.encode("utf-8") + b" " for c in cut for p in c]
+        sizes = np.array(list(map(len, flat)))
         sums = np.empty((len(flat), self.table.shape[1]), np.float32)
-        order = np.argsort(list(map(len, flat)), kind="stable")  # words of like length together
-        for a in range(0, len(flat), 2048):
-            at = order[a : a + 2048]
-            rows = word_bytes([flat[i] for i in at])
-            rows = rows[:, : int((rows > 0).sum(axis=1).max())]
-            there = rows.T > 0
-            sums[at, :-1] = (log_labels(self.net, run(self.net, rows)[0]) * there[:, :, None]).sum(axis=0)
-            sums[at, -1] = there.sum(axis=0)
+        sums[:, -1] = sizes
+        for size in np.unique(sizes):  # words of one length together
+            same = np.flatnonzero(sizes == size)
+            for a in range(0, len(same), 1024):
+                at = same[a : a + 1024]
+                rows = np.frombuffer(b"".join([flat[i] for i in at.tolist()]), np.uint8).reshape(len(at), size)
+                sums[at, :-1] = log_labels(self.net, run(self.net, np.maximum(rows, 1))).sum(axis=0)
         first = np.cumsum([0, *map(len, cut)])[:-1]
         if len(self) + len(words) > len(self.table):
             self.table = np.concatenate([self.table, np.zeros((len(self.table) + len(words), self.table.shape[1]), np.float32)])
