@@ -33,6 +33,6 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column; text is never touched."""
     floats = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
     return df.select(
-        *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c in floats else F.col(c)
+        *[F.nanvl(F.col(f"`{c}`"), F.lit(None).cast("double")).alias(c) if c in floats else F.col(f"`{c}`")
           for c in df.columns]
     )

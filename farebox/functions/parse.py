@@ -63,6 +63,12 @@ def parse_cell(cell: Column, kind: str, name: str, on_error: str = FAIL) -> Colu
     return F.when(value.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def canonical_text(cell: Column, kind: str) -> Column:
+    """One text for all ways to write a value: null if missing, the cell as it is if it does not parse."""
+    value = null_if_missing(cell)
+    return F.coalesce(_parsed(kind, value).cast("string"), value)
+
+
 def cell_is_bad(cell: Column, kind: str) -> Column:
     """True where a cell is neither missing nor parseable as `kind`."""
     value = null_if_missing(cell)

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, parse_and_flag, typed_frame
+from farebox.functions.nulls import nan_to_null
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, local_table, output_root, run_database, spread, unique_suffix
+from farebox.session import broadcast_if_small, checkpoint_dir, local_table, output_root, run_database, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, replace_table
@@ -103,6 +104,23 @@ def ingest_file(spark: SparkSession, path: str, target_table: str, chunksize: in
     return replace_table(spark, read_auto(spark, path), target_table)
 
 
+def ingest_file_to_database(spark: SparkSession, path: str, url: str, table: str, chunksize: int = DEFAULT_CHUNKSIZE,
+                            writers: int | None = None, properties: dict | None = None) -> int:
+    """Replace a database table with any CSV (types inferred) or Parquet file, in batches of `chunksize` rows.
+
+    The extension and the path are checked, and all rows are read and typed
+    into the checkpoint folder, before the target is touched; a file that fails
+    leaves the old rows.  NaN becomes null.  Returns the rows loaded.
+    """
+    detect_format(path)
+    if chunksize <= 0:
+        raise ValueError("chunksize must be positive")
+    checkpoint_dir(spark)
+    rows = nan_to_null(read_auto(spark, path)).checkpoint()
+    write_jdbc(rows, url, table, chunksize=chunksize, writers=writers, properties=properties)
+    return rows.count()
+
+
 def ingest_zone_lookup(spark: SparkSession, path: str, target_table: str = "zones", with_index: bool = False) -> int:
     """Replace the zone dimension from the lookup CSV; missing-value tokens become null.
 

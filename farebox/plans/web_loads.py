@@ -11,7 +11,9 @@ several at a time.  The result is a report with one row per monthly request.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from py4j.protocol import Py4JJavaError
 from farebox.functions.parse import FAIL, typed_frame
 from farebox.plans.load_requests import accepted_requests
 from farebox.plans.loads import is_parse_failure
-from farebox.schemas import DECLARED_BY_COLOR
+from farebox.schemas import DECLARED_BY_COLOR, MONTHLY_FILE_NAME, YELLOW_COLUMNS, YELLOW_DECLARED
 from farebox.session import check_catalog_name, checkpoint_dir
 from farebox.sinks.tables import replace_table
 from farebox.sources.csv import check_header
@@ -94,3 +96,27 @@ def ingest_from_web(spark: SparkSession, requests: DataFrame, base_url: str, dat
                 got = BAD_TABLE_NAME
         report.append((r.table_name, r.run_id, r.url, rows, got))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def load_months_from_web(spark: SparkSession, base_url: str, periods: Iterable[tuple[int, int]], target_table: str) -> DataFrame:
+    """Replace a table with the yellow files of the given months, each read from its web address.
+
+    Rows carry `source_file` and `index`, their position in that file.  A month
+    without a file, or with one that does not parse, adds no row; the others
+    still load.  Returns a row per month: source_file, url, rows_loaded, error.
+    """
+    checkpoint_dir(spark)
+    urls = {name: f"{base_url.rstrip('/')}/yellow/{name}"
+            for name in (MONTHLY_FILE_NAME.format(color="yellow", year=y, month=m) for y, m in periods)}
+    probed = probe_urls(spark.createDataFrame(list(enumerate(urls.values())), "key long, url string"))
+    reachable = {r.key for r in probed.where("reachable").collect()}
+    wanted = [name for k, name in enumerate(urls) if k in reachable]
+    with ThreadPoolExecutor(max_workers=PARALLEL_DOWNLOADS) as pool:
+        found = dict(zip(wanted, pool.map(lambda name: _download(spark, urls[name], "yellow"), wanted)))
+    empty = typed_frame(spark.createDataFrame([], ", ".join(f"{c} string" for c in ("source_file", "index", *YELLOW_COLUMNS))), YELLOW_DECLARED,
+                        FAIL, keep=["source_file", "index"]).withColumn("index", F.col("index").cast("long"))
+    parts = [rows.select(F.lit(name).alias("source_file"), "*") for name, rows in found.items() if not isinstance(rows, str)]
+    replace_table(spark, reduce(DataFrame.unionByName, parts, empty), target_table)
+    loaded = {r.source_file: r["count"] for r in spark.table(target_table).groupBy("source_file").count().collect()}
+    report = [(name, url, loaded.get(name), got if isinstance(got := found.get(name, UNREACHABLE), str) else None) for name, url in urls.items()]
+    return spark.createDataFrame(report, "source_file string, url string, rows_loaded long, error string")

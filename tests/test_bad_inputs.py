@@ -147,3 +147,31 @@ def test_a_table_that_grows_is_not_broadcast_any_more(spark, scratch_dir):
     assert marked()
     spark.range(1000).write.mode("overwrite").parquet(path)
     assert not marked()
+
+
+def test_reconciling_compares_values_not_their_spelling(spark):
+    from farebox.operators.deliveries import reconcile_redelivered
+
+    cells = [CELLS, CELLS | {"VendorID": "2.0", "fare_amount": "9.3"}, CELLS | {"VendorID": "1"}, CELLS | {"VendorID": "zz"}]
+    rows = [("yellow_tripdata_2024-01.csv.gz", day, *c.values()) for day, c in (("2024-02-01", cells[0]), ("2024-02-01", cells[3]),
+                                                                               ("2024-03-01", cells[1]), ("2024-03-01", cells[2]))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("source_file", "received_at", *YELLOW_COLUMNS)))
+    found = reconcile_redelivered(df.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))).collect()
+    assert sorted((r.change, r.VendorID) for r in found) == [("added", "1"), ("dropped", "zz")]
+
+
+def test_any_file_loads_into_a_database_and_a_bad_one_changes_nothing(spark, scratch_dir):
+    from farebox.sinks.jdbc import read_jdbc
+
+    url = "jdbc:derby:memory:farebox_any_file;create=true"
+    good = write(f"{scratch_dir}/zones.csv", ["LocationID,Zone", "1,Airfield", "265,NA"])
+    for chunksize in (1, 100_000):
+        assert loads.ingest_file_to_database(spark, good, url, "zones-1", chunksize) == 2
+        assert sorted((r.LocationID, r.Zone) for r in read_jdbc(spark, url, "zones-1").collect()) == [(1, "Airfield"), (265, None)]
+    spark.createDataFrame([(1, float("nan"))], "k int, v double").write.parquet(f"{scratch_dir}/nan.parquet")
+    assert loads.ingest_file_to_database(spark, f"{scratch_dir}/nan.parquet", url, "nan") == 1
+    assert read_jdbc(spark, url, "nan").first().v is None
+    for bad in (write(f"{scratch_dir}/short.csv", ["LocationID,Zone", "1"]), f"{scratch_dir}/none.csv", good + ".txt"):
+        with pytest.raises(Exception):
+            loads.ingest_file_to_database(spark, bad, url, "zones-1")
+    assert read_jdbc(spark, url, "zones-1").count() == 2
