@@ -7,7 +7,9 @@ agree on a band share a bucket.  Each bucket proposes a star: every member with
 the bucket's smallest id, so proposals grow with the members, not their pairs.
 All proposals are confirmed on the full shingle sets.  Buckets whose members
 then still belong to different groups compare members across those groups, so
-no link hidden by the star is lost.
+no link hidden by the star is lost.  There, a bitmap of each set first rules out
+pairs that cannot be similar enough: a bit that only one set has stands for a
+shingle that only this one has.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ SIMILARITY_PERCENT = 75
 # With 32 bands of 4 bins, a pair at the similarity bound misses every bucket
 # with a probability of (1 - 0.75**4)**32, about 5 in a million.
 BANDS, BAND_BINS = 32, 4
+BITMAP_WORDS = 16  # 64 bits each
 
 
 class BandHasher:
@@ -54,22 +57,26 @@ class BandHasher:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: set size, a 128-bit key of the set, and its band hashes (none for an empty set)."""
+    """Per document: set size, a 128-bit key of the set, its band hashes (none for an empty set) and its bitmap."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hasher = WordHasher(), BandHasher(BANDS, BAND_BINS)
         for batch in batches:
-            sizes, keys, bands = [], [], []
+            sizes, keys, bands, bits = [], [], [], []
             for s in words.shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 keys.append((int(mix(s).sum(dtype=np.uint64)), int(mix(s + np.uint64(11)).sum(dtype=np.uint64))))
                 bands.append(hasher.bands(s).view(np.int64) if len(s) else None)
+                bitmap = np.zeros(64 * BITMAP_WORDS, np.uint8)
+                bitmap[s % np.uint64(64 * BITMAP_WORDS)] = 1
+                bits.append(np.packbits(bitmap).view(np.int64))
             key = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(key[:, 0]), pa.array(key[:, 1]),
-                 pa.array(bands, pa.list_(pa.int64()))], ["id", "size", "key_1", "key_2", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "size", "key_1", "key_2", "bands", "bits"])
 
-    return docs.mapInArrow(sketch, "id long, size long, key_1 long, key_2 long, bands array<long>")
+    return docs.mapInArrow(sketch, "id long, size long, key_1 long, key_2 long, bands array<long>, bits array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -94,6 +101,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return with_both.mapInArrow(confirm, "a long, b long")
 
 
+def _may_be_similar(percent: int) -> str:
+    """Whether x and y, by their sizes and bitmaps, can have `percent` of their union in common."""
+    alone = {a: " - ".join([f"{a}.size", *(f"bit_count({a}.w{i} & ~{b}.w{i})" for i in range(BITMAP_WORDS))]) for a, b in ("xy", "yx")}
+    return f"{100 + percent} * least({alone['x']}, {alone['y']}) >= {percent} * (x.size + y.size)"
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Link documents whose shingle sets have at least `percent` of their union in common.
@@ -111,11 +124,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Equal sets form one class, which its smallest id stands for from here on.
     key = ["key_1", "key_2", "size"]
-    classes = durable(filled.groupBy(*key).agg(F.min("id").alias("head"), F.min_by("bands", "id").alias("bands")))
+    classes = durable(filled.groupBy(*key).agg(F.min("id").alias("head"), F.min_by("bands", "id").alias("bands"),
+                                               F.min_by("bits", "id").alias("bits")))
     members = classes.select("head", F.col("size"), F.explode("bands").alias("bucket"))
     stars = members.groupBy("bucket").agg(F.min("head").alias("centre"), F.max("head").alias("last")).where("centre <> last")
     members = durable(members.join(stars, "bucket").select("bucket", "head", "size", "centre"))
-    similar_size = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
 
     proposed = (members.where("head <> centre").select(F.col("head").alias("a"), F.col("centre").alias("b")).distinct())
     links = durable(_confirmed(proposed, docs, width, percent))
@@ -125,9 +138,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = members.join(groups, F.col("head") == F.col("node"), "left").select(
         "bucket", "head", "size", "centre", F.coalesce("component", "head").alias("part"))
     mixed = placed.groupBy("bucket").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("bucket")
-    placed = durable(placed.join(mixed, "bucket"))
+    bitmaps = classes.select("head", *[F.col("bits")[i].alias(f"w{i}") for i in range(BITMAP_WORDS)])
+    placed = placed.join(mixed, "bucket").join(bitmaps, "head")
     across = (placed.alias("x").join(placed.alias("y"), F.expr(
-        f"x.bucket = y.bucket AND x.part <> y.part AND x.head > y.head AND x.head <> y.centre AND y.head <> x.centre AND {similar_size}"))
+        f"x.bucket = y.bucket AND x.part <> y.part AND x.head > y.head AND x.head <> y.centre AND y.head <> x.centre AND {_may_be_similar(percent)}"))
         .select(F.col("x.head").alias("a"), F.col("y.head").alias("b")).distinct())
     more = durable(_confirmed(across, docs, width, percent))
     if not more.isEmpty():
