@@ -69,6 +69,20 @@ def test_kneser_ney_chances_sum_to_one_and_tell_noise(spark):
     assert untrusted.accepted and math.isinf(untrusted.threshold)
 
 
+def test_long_texts_that_repeat_one_word_are_not_accepted(spark):
+    # Made-up texts, some of them deliberately degenerate.
+    rng = random.Random(5)
+
+    def sentences(n):
+        return " ".join(made_text(rng, "aa", rng.randint(4, 9)).capitalize() + "." for _ in range(n))
+    good = [(i, sentences(40) if i % 2 else made_text(rng, "aa", 1), "aa") for i in range(200)]
+    repeated = [(300 + i, sentences(30) + (" " + made_text(rng, "aa", 1).capitalize()) * 80, "aa") for i in range(5)]
+    df = spark.createDataFrame(good + repeated, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.accepted for r in quality.judged(df, df.where("doc_id < 160").select("doc_id")).collect()}
+    assert sum(got[i] for i in range(200)) >= 198
+    assert not any(got[i] for i in range(300, 305))
+
+
 def test_runs_do_not_reach_into_the_text_before():
     data = np.frombuffer(b"abcdxy", np.uint8)
     apart = quality._runs(data, np.array([0, 4, 4, 6]), quality.byte_classes())
