@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from farebox.llm.graph import connected_components
 from farebox.llm.near_duplicates import near_duplicate_groups
 from farebox.llm.repeated_passages import remove_repeats
@@ -73,6 +75,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_document_delivered_twice_keeps_its_text(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(6)
+    text, other = (" ".join(str(rng.random()) for _ in range(60)) for _ in range(2))
+    rows = [(1, text, "en", "a", len(text)), (1, text, "en", "a", len(text)), (2, other, "en", "a", len(other)), (None, "x", "en", "a", 1), (None, "x", "en", "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    got = corpus_pipeline.cut_repeated_passages(spark, single, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(rows[1:], key=repr)
+
+
 def brute_repeats(rows, window):
     seen = Counter()
     for _, text in rows:
