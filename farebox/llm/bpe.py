@@ -191,6 +191,23 @@ def read_spec(path: str) -> dict:
     return spec
 
 
+def shared_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], ChunkEncoder]:
+    """A function that gives tasks the encoder of a tokenizer file.
+
+    Building one takes longer than many a task, so each Python worker builds it
+    once, in its copy of a broadcast dictionary, and keeps it from task to task.
+    """
+    held = spark.sparkContext.broadcast({"spec": read_spec(tokenizer)})
+
+    def encoder() -> ChunkEncoder:
+        here = held.value
+        if "encoder" not in here:
+            here["encoder"] = ChunkEncoder(here["spec"])
+        return here["encoder"]
+
+    return encoder
+
+
 def text_parts(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
     """Consecutive texts, a bounded number of characters at a time, each part with its first position."""
     first, size, part = 0, 0, []
@@ -202,19 +219,18 @@ def text_parts(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
             first, size, part = i + 1, 0, []
 
 
-
 def encode_texts(df: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Replace a text column by `ids_col`, the token ids of each whole text.
 
     Null and blank texts have no ids.  Texts of the tokenizer's special tokens
     count as those tokens.  All other columns stay as they are.
     """
-    spec = df.sparkSession.sparkContext.broadcast(json.dumps(read_spec(tokenizer)))
+    shared = shared_encoder(df.sparkSession, tokenizer)
     rest = [c for c in df.columns if c not in (text_col, ids_col)]
     packed = df.select(F.col(f"`{text_col}`").alias("text"), F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(json.loads(spec.value))
+        encoder = shared()
         for batch in batches:
             for first, texts in text_parts(batch.column(0)):
                 found = [encoder.encode(t) for t in texts]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.bpe import ChunkEncoder, read_spec, text_parts, tokenizer_path
+from farebox.llm.bpe import shared_encoder, text_parts, tokenizer_path
 from farebox.llm.runtime import durable, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -105,13 +105,13 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     `doc_tokens` and `ids` (little-endian 32-bit token ids).  A null or empty
     text is one piece that holds only `end_id`.
     """
-    spec = df.sparkSession.sparkContext.broadcast(json.dumps(read_spec(tokenizer)))
+    shared = shared_encoder(df.sparkSession, tokenizer)
     made = ("start", "length", "doc_tokens", "ids")
     rest = [c for c in df.columns if c != text_col and c not in made]
     packed = df.select(F.col(f"`{text_col}`").alias("text"), F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = ChunkEncoder(json.loads(spec.value)), end_id.to_bytes(4, "little")
+        encoder, end = shared(), end_id.to_bytes(4, "little")
         for batch in batches:
             for first, texts in text_parts(batch.column(0)):
                 owner, start, total, ids = [], [], [], []
@@ -155,7 +155,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col:
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (work.groupBy("length", "part").count()
                   .select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead")))
-    ranked = (work.withColumn("within", F.row_number().over(Window.partitionBy("length", "part").orderBy(F.lit(0))) - 1)
+    ranked = (work.withColumn("within", F.row_number().over(Window.partitionBy("length", "part").orderBy(F.xxhash64(F.lit(1), "row"))) - 1)
                   .join(starts, ["length", "part"]).withColumn("rank", F.col("within") + F.col("ahead")))
     placed = (ranked.join(F.broadcast(places), "length")  # at most one row for each length
                     .withColumn("p", F.element_at(F.filter("places", lambda x: x["first"] <= F.col("rank")), -1)["p"])

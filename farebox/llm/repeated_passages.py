@@ -148,9 +148,10 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Cut every byte out of the texts that lies in a `window`-byte string which also starts anywhere else.
 
     Strings are judged on the given texts as UTF-8, never across texts; the
-    first copy goes as well.  Replaces the text by `kept`, the bytes left over
-    (which may end within a character), and adds `n_bytes`, `n_removed` and
-    `n_spans` (removed stretches).  A null text counts as empty.  Ids have to be
+    first copy goes as well.  The text loses these bytes, and the rest of any
+    character that a cut divides; a text without a cut stays as it is.  Adds
+    `kept` (the bytes left over, with parts of characters), `n_bytes`,
+    `n_removed` and `n_spans` (removed stretches).  A null text counts as empty.  Ids have to be
     unique; texts without an id are neither cut nor compared.  Other columns stay.
     """
     if not 2 * ANCHOR <= window < 1 << 16:
@@ -190,7 +191,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts = [], []
+            kept, left, counts = [], [], []
             for text, runs in zip(batch.column(1), batch.column(2)):
                 data = (text.as_py() or "").encode("utf-8")
                 parts, end, removed, spans = [], 0, 0, 0
@@ -201,17 +202,19 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         end = start
                     removed += max(0, stop - end)
                     end = max(end, stop)
-                kept.append(b"".join(parts) + data[end:])
+                parts.append(data[end:])
+                kept.append(b"".join(parts))
+                left.append("".join(p.decode("utf-8", "ignore") for p in parts) if spans else text.as_py())
                 counts.append((len(data), removed, spans))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3))],
-                ["rest", "kept", "n_bytes", "n_removed", "n_spans"])
+                [batch.column(0), pa.array(left, pa.string()), pa.array(kept, pa.binary()), *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3))],
+                ["rest", "text", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    kinds = whole.select("rest").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
-    return whole.mapInArrow(remove, kinds).select("rest.*", "kept", "n_bytes", "n_removed", "n_spans")
+    kinds = whole.select("rest").schema.add("text", "string").add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    return whole.mapInArrow(remove, kinds).select("rest.*", F.col("text").alias(text_col), "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 400 bytes or more that stand elsewhere too."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text")
