@@ -18,19 +18,39 @@ from farebox.llm.runtime import read_table, written
 
 # A text in two languages scores above a half for the main one; noise spreads over all.
 LEAST_LANGUAGE_SCORE = 0.4
+# Passages of more than 50 words are this long in nearly all texts.
+PASSAGE_BYTES = 250
+
+
+def carried(docs: DataFrame, *used: str) -> DataFrame:
+    """Pack all columns but `used` into one, so that none clashes with what a stage adds."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *rest).alias("_rest"))
+
+
+def restored(df: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of `docs` again, after `carried`."""
+    return df.select(*(F.col(c) if c in used else F.col(f"_rest.`{c}`") for c in docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity is far above that of trusted texts, and those without text."""
-    return quality.judged(docs, quality.trusted_documents(spark, sf_dir)).where("accepted").select(docs.columns)
+    used = "doc_id", "text", "lang"
+    return restored(quality.judged(carried(docs, *used), quality.trusted_documents(spark, sf_dir)).where("accepted"), docs, *used)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognizable language; fill in missing languages."""
+    """Drop documents without a recognizable language; fill in missing languages.
+
+    If no document says its language, there is nothing to learn from, and all stay.
+    """
     names, net = language.train_on(docs)
-    found = language.predict_language(docs, names, net, lang_col="_found", score_col="_score")
+    if not names:
+        return docs
+    used = "text", "lang"
+    found = language.predict_language(carried(docs, *used), names, net, lang_col="_found", score_col="_score")
     clear = found.where((F.col("_found") != language.UNDETERMINED) & (F.col("_score") >= LEAST_LANGUAGE_SCORE))
-    return clear.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    return restored(clear.withColumn("lang", F.coalesce("lang", "_found")), docs, *used)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +61,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand elsewhere too; characters cut in half go as well."""
-    cut = repeated_passages.remove_repeats(docs)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut passages of `PASSAGE_BYTES` or more that stand elsewhere too.  Other texts stay as they are."""
+    used = "doc_id", "text", "n_chars"
+    cut = repeated_passages.remove_repeats(carried(docs, *used), window=PASSAGE_BYTES)
+    n_chars = F.when(F.col("n_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return restored(cut.withColumn("n_chars", n_chars), docs, *used)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
