@@ -37,6 +37,7 @@ from farebox.sources.csv import (
 )
 from farebox.sources.dataset import read_table, table_path
 from farebox.sources.files import detect_format, read_auto
+from farebox.sources.url import MALFORMED_FILE
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ ZONE_DECLARED = (("LocationID", LONG), ("Borough", STRING), ("Zone", STRING), ("
 
 def is_parse_failure(error: BaseException) -> bool:
     """True when a job failed on the data (a cell, a line or a header that does not parse), not on infrastructure."""
-    return any(sign in str(error) for sign in (PARSE_ERROR_MARKER, "MALFORMED_RECORD_IN_PARSING", HEADER_MISMATCH))
+    return any(sign in str(error) for sign in (PARSE_ERROR_MARKER, "MALFORMED_RECORD_IN_PARSING", HEADER_MISMATCH, MALFORMED_FILE))
 
 
 @dataclass

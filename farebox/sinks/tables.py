@@ -1,10 +1,12 @@
 """Catalog tables backed by versioned Parquet folders.
 
 A replace never rewrites data in place.  The new rows are written to a fresh
-version folder; only when that write has committed is the table pointed at
-it.  A failed load therefore leaves the previous version complete and
-readable, and readers that already listed the old files can finish.  Old
-version folders are left for an operator to expire.
+folder and defined as a table of their own, a version.  The name that readers
+use is a view on the current version, and one catalog call points it at the new
+one.  Whenever a load fails or its process dies, the name therefore shows the
+complete old rows or the complete new ones.  The version before the current one
+keeps its definition for readers that are still planning; old folders are left
+for an operator to expire.
 
 Table names may carry a database (``db.table``); hyphens and upper case are
 mapped to the catalog form (``green_tripdata_2024-11`` becomes
@@ -23,6 +25,9 @@ from farebox.session import catalog_name, output_root, unique_suffix
 
 log = logging.getLogger(__name__)
 
+VIEW_QUERY = "SELECT * FROM "
+VERSION_MARK = "__v_"
+
 
 def table_root(spark: SparkSession) -> str:
     return f"{output_root(spark)}/tables"
@@ -52,43 +57,62 @@ def version_folder(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{base}/{db or 'default'}/{table}/v_{unique_suffix()}"
 
 
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The table that holds the rows of `name`: the version its view shows, or a plain table itself; None if there is neither."""
+    target = qualified(name)
+    if not spark.catalog.tableExists(target):
+        return None
+    text = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'View Text'").first()
+    return text.data_type.removeprefix(VIEW_QUERY) if text else target
+
+
 def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
                 partition_by: tuple[str, ...] = ()) -> None:
-    """(Re)define `name` as an external Parquet table over `location`.
+    """Let `name` show the Parquet files at `location`, whatever it showed before.
 
-    The new definition is completed under another name first, so a failure
-    there leaves the old table alone.  The two then change names, and if that
-    fails the old table gets its name back.  No step touches the old files.
+    A table of that name that was not made here gives way to the view: it is
+    renamed first, and gets its name back if the view cannot be created.
     """
-    target, suffix = qualified(name), unique_suffix()
-    fresh, former = (qualified(f"{name}__{role}_{suffix}") for role in ("new", "old"))
+    target, fresh = qualified(name), qualified(f"{name}{VERSION_MARK}{unique_suffix()}")
     partitioned = f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {fresh} ({_column_ddl(schema)}) USING parquet{partitioned} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
-    replaced = spark.catalog.tableExists(target)
-    if replaced:
-        spark.sql(f"ALTER TABLE {target} RENAME TO {former}")
-    try:
-        _take_name(spark, fresh, target)
-    except Exception:
-        if replaced:
-            spark.sql(f"ALTER TABLE {former} RENAME TO {target}")
-        raise
-    if replaced:
-        spark.sql(f"DROP TABLE {former}")
+    before = current_version(spark, name)
+    if before == target:
+        before = qualified(f"{name}{VERSION_MARK}0")
+        spark.sql(f"ALTER TABLE {target} RENAME TO {before}")
+        try:
+            _show(spark, target, fresh, "CREATE")
+        except Exception:
+            spark.sql(f"ALTER TABLE {before} RENAME TO {target}")
+            raise
+    else:
+        _show(spark, target, fresh, "ALTER" if before else "CREATE")
+    _forget_versions(spark, name, before)
 
 
-def _take_name(spark: SparkSession, fresh: str, target: str) -> None:
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {target}")
+def _show(spark: SparkSession, target: str, version: str, verb: str) -> None:
+    spark.sql(f"{verb} VIEW {target} AS {VIEW_QUERY}{version}")
+
+
+def _forget_versions(spark: SparkSession, name: str, before: str | None) -> None:
+    """Drop the definitions of versions older than `before`.  No files are touched."""
+    db, table = _split(name)
+    mark = f"{table}{VERSION_MARK}"
+    names = spark.sql(f"SHOW TABLES{f' IN `{db}`' if db else ''} LIKE '{mark}*'").collect()
+    for row in names:
+        version = f"`{db}`.`{row.tableName}`" if db else f"`{row.tableName}`"
+        if before and row.tableName.startswith(mark) and version < before:
+            spark.sql(f"DROP TABLE IF EXISTS {version}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None,
                   partition_by: tuple[str, ...] = ()) -> int:
     """Replace a table's schema and rows with `df`'s; return the rows written.
 
-    If the write fails (for example on an unparseable cell), the table keeps
-    its previous definition and rows.
+    If the write fails (for example on an unparseable cell), the name keeps
+    showing its previous columns and rows.
     """
     location = version_folder(spark, name, root)
     observed = Observation(f"replace_{unique_suffix()}")
@@ -105,23 +129,27 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str | Non
 def create_empty_table(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> str:
     """Create or recreate `name` with `df`'s columns and no rows; return its CREATE TABLE text."""
     replace_table(spark, df.limit(0), name, root)
-    return spark.sql(f"SHOW CREATE TABLE {qualified(name)}").first()[0]
+    version = current_version(spark, name)
+    return spark.sql(f"SHOW CREATE TABLE {version}").first()[0].replace(version.replace("`", ""), qualified(name).replace("`", ""), 1)
 
 
 # Widenings an append accepts without looking at values, by the types' SQL names.
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 _FRACTIONAL = ("float", "double")
-_SAFE_WIDENING = {(a, b) for i, a in enumerate(_INTEGRAL) for b in (*_INTEGRAL[i + 1 :], "double")} | {
+_SAFE_WIDENING = {(a, b) for i, a in enumerate(_INTEGRAL) for b in (*_INTEGRAL[i + 1 :], "double") if a != "bigint"} | {
     ("float", "double"), ("date", "timestamp_ntz")}
+_BY_VALUE = {("bigint", "double")} | {(a, b) for a in _FRACTIONAL for b in _INTEGRAL}
 
 
 def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
     """Project `df` onto `target` by column name.
 
     Columns the target lacks are rejected; target columns `df` lacks are
-    filled with null.  A fractional value bound for an integer column must be
-    whole, else the job fails when it reaches that row (so an append adds
-    nothing).  Other type changes must be safe widenings.
+    filled with null.  A number bound for a column that cannot hold all numbers
+    of its type must come through unchanged (2.0 fits a long column, 2.7 does
+    not, nor does 2**53 + 1 fit a double one), else the job fails when it
+    reaches that row, so an append adds nothing.  Other type changes must be
+    safe widenings.
     """
     source = {f.name: f.dataType for f in df.schema.fields}
     unknown = [c for c in source if c not in target.fieldNames()]
@@ -138,10 +166,11 @@ def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
         pair = (have.simpleString(), want.simpleString())
         if have == want or isinstance(have, T.NullType) or pair in _SAFE_WIDENING:
             projected.append(column.cast(want).alias(field.name))
-        elif pair[0] in _FRACTIONAL and pair[1] in _INTEGRAL:
+        elif pair in _BY_VALUE:
             message = F.concat(F.lit(f"value of {field.name} would narrow to {pair[1]}: "), column.cast("string"))
-            whole = F.when(column != F.floor(column), F.raise_error(message)).otherwise(column.cast(want))
-            projected.append(whole.alias(field.name))
+            new = column.try_cast(want)
+            same = (new.cast(have) == column) & (column < 2.0**63) if pair[0] in _FRACTIONAL else new.cast("decimal(38,0)") == column.cast("decimal(38,0)")
+            projected.append(F.when(column.isNull() | F.coalesce(same, F.lit(False)), new).otherwise(F.raise_error(message)).alias(field.name))
         else:
             raise ValueError(f"cannot append {pair[0]} to {pair[1]} column {field.name}")
     return df.select(*projected)
@@ -149,7 +178,7 @@ def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
 
 def append_to_table(spark: SparkSession, df: DataFrame, name: str) -> int:
     """Append `df` to an existing table by column name, without deduplication; return rows added."""
-    target = qualified(name)
+    target = current_version(spark, name) or qualified(name)
     aligned = align_to_schema(df, spark.table(target).schema)
     observed = Observation(f"append_{unique_suffix()}")
     aligned.observe(observed, F.count(F.lit(1)).alias("rows")).write.insertInto(target)
@@ -165,7 +194,8 @@ def create_insert_select(spark: SparkSession, zones: DataFrame, name: str, root:
     """
     target = qualified(name)
     create_table = f"CREATE TABLE {target} (id INT, name VARCHAR(50)) USING parquet LOCATION '{version_folder(spark, name, root)}'"
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    kind = "TABLE" if current_version(spark, name) in (None, target) else "VIEW"
+    spark.sql(f"DROP {kind} IF EXISTS {target}")
     spark.sql(create_table)
     unfit = zones.where((F.length("Zone") > 50) | (F.col("LocationID").isNotNull() & F.col("LocationID").try_cast("int").isNull()))
     if unfit.isEmpty():

@@ -14,6 +14,7 @@ import io
 import json
 import sys
 import urllib.request
+import zlib
 from collections.abc import Sequence
 
 from pyspark import cloudpickle
@@ -34,6 +35,9 @@ BATCH_ROWS = 65_536
 TIMEOUT_SECONDS = 300
 
 
+MALFORMED_FILE = "malformed CSV file"
+
+
 def _open(url: str):
     stream = urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS)
     if url.lower().endswith(".gz"):
@@ -41,9 +45,22 @@ def _open(url: str):
     return io.TextIOWrapper(stream, encoding="utf-8", newline="")
 
 
-def url_header(url: str) -> list[str]:
+def _records(url: str):
+    """The records of a CSV file, from its header on.  An empty or damaged file raises `MALFORMED_FILE`."""
     with _open(url) as text:
-        return next(csv.reader(text))
+        try:
+            empty = True
+            for row in csv.reader(text):
+                empty = False
+                yield row
+        except (EOFError, zlib.error, gzip.BadGzipFile, UnicodeDecodeError, csv.Error) as error:
+            raise ValueError(f"{MALFORMED_FILE}: {url} cannot be read to its end: {error}") from error
+        if empty:
+            raise ValueError(f"{MALFORMED_FILE}: {url} is empty")
+
+
+def url_header(url: str) -> list[str]:
+    return next(_records(url))
 
 
 class UrlPartition(InputPartition):
@@ -68,23 +85,21 @@ class UrlCsvReader(DataSourceReader):
             arrays = [pa.array([None if v == "" else v for v in col], type=pa.string()) for col in columns]
             return pa.RecordBatch.from_arrays(arrays, names=self.names)
 
-        with _open(partition.url) as text:
-            reader = csv.reader(text)
-            header = next(reader, None)
-            if header != self.header:
-                raise ValueError(f"header of {partition.url} differs from the first file's header")
-            rows = []
-            for row in reader:
-                if not row:  # a blank line holds no data
-                    continue
-                if len(row) != len(self.names):
-                    raise ValueError(f"malformed line in {partition.url}: {len(row)} fields")
-                rows.append(row)
-                if len(rows) == BATCH_ROWS:
-                    yield batch(rows)
-                    rows = []
-            if rows:
+        records = _records(partition.url)
+        if next(records) != self.header:
+            raise ValueError(f"{MALFORMED_FILE}: the header of {partition.url} differs from the first file's header")
+        rows = []
+        for row in records:
+            if not row:  # a blank line holds no data
+                continue
+            if len(row) != len(self.names):
+                raise ValueError(f"{MALFORMED_FILE}: {partition.url} has a line of {len(row)} fields")
+            rows.append(row)
+            if len(rows) == BATCH_ROWS:
                 yield batch(rows)
+                rows = []
+        if rows:
+            yield batch(rows)
 
 
 class UrlCsvDataSource(DataSource):

@@ -93,20 +93,62 @@ def test_inference_keeps_long_integers_and_odd_names(spark, scratch_dir):
     assert spark.table("odd_names").where("`trip.distance` = 1.5").count() == 1
 
 
-def test_a_replace_that_fails_at_any_step_keeps_the_old_rows(spark, monkeypatch):
-    tables.replace_table(spark, spark.range(3), "kept_table")
+def test_a_replace_stopped_at_any_statement_leaves_a_whole_table(spark, monkeypatch):
+    """Stop the replace after each of its catalog statements in turn, as if the process had died there."""
+    run, done = type(spark).sql, []
+
+    def stop_after(n):
+        def sql(session, query, *args, **kwargs):
+            if query.split()[0] in ("CREATE", "ALTER", "DROP"):
+                if len(done) == n:
+                    raise RuntimeError("stopped")
+                done.append(query)
+            return run(session, query, *args, **kwargs)
+        return sql
 
-    def fail(*_):
-        raise RuntimeError("stopped")
-    monkeypatch.setattr(tables, "_take_name", fail)
-    with pytest.raises(RuntimeError):
-        tables.replace_table(spark, spark.range(9), "kept_table")
-    assert spark.table("kept_table").count() == 3
-    monkeypatch.undo()
-    assert tables.replace_table(spark, spark.range(4).toDF("odd`name"), "kept_table") == 4
+    tables.replace_table(spark, spark.range(3), "kept_table")
+    seen = []
+    for n in range(9):
+        done.clear()
+        monkeypatch.setattr(type(spark), "sql", stop_after(n))
+        try:
+            tables.replace_table(spark, spark.range(10 * n + 10).toDF("odd`name"), "kept_table")
+            stopped = False
+        except RuntimeError:
+            stopped = True
+        monkeypatch.undo()
+        seen.append(spark.table("kept_table").count())
+        if not stopped:
+            break
+    assert not stopped and seen[:2] == [3, 3] and seen[-1] == 10 * n + 10
+    assert all(rows in (before, 10 * i + 10) for i, (before, rows) in enumerate(zip([3, *seen], seen)))
     assert spark.table("kept_table").columns == ["odd`name"]
 
 
+def test_a_reader_with_an_old_plan_finishes_and_a_plain_table_gives_way(spark):
+    spark.range(5).write.saveAsTable("plain_table")
+    reader = spark.table("plain_table")
+    for rows in (2, 7):
+        assert tables.replace_table(spark, spark.range(rows), "plain_table") == rows
+        assert spark.table("plain_table").count() == rows
+    tables.append_to_table(spark, spark.range(1), "plain_table")
+    assert spark.table("plain_table").count() == 8
+    reader = spark.table("plain_table")
+    tables.replace_table(spark, spark.range(1), "plain_table")
+    assert reader.count() == 8
+
+
+def test_appends_refuse_numbers_that_would_change(spark):
+    narrow = lambda value, have, want: tables.align_to_schema(
+        spark.range(1).select(F.lit(value).cast(have).alias("v")), spark.range(1).select(F.lit(0).cast(want).alias("v")).schema).first().v
+    assert narrow(2**53, "bigint", "double") == 2.0**53 and narrow(2.0, "double", "int") == 2
+    assert narrow(None, "bigint", "double") is None
+    for bad in ((2**53 + 1, "bigint", "double"), (2**63 - 1, "bigint", "double"), (2.0000000001, "double", "bigint"), (3e9, "double", "int"),
+                (2.0**63, "double", "bigint"), (float("nan"), "double", "int")):
+        with pytest.raises(Exception, match="would narrow"):
+            narrow(*bad)
+
+
 def test_appends_accept_every_safe_widening(spark):
     kinds = ["tinyint", "smallint", "int", "bigint", "double"]
     for i, have in enumerate(kinds):
