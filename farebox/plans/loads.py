@@ -22,7 +22,7 @@ from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, parse_and_flag, ty
 from farebox.functions.nulls import nan_to_null
 from farebox.operators.deliveries import landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, checkpoint_dir, local_table, output_root, run_database, spread, unique_suffix
+from farebox.session import broadcast_if_small, local_table, output_root, run_database, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, replace_table
@@ -81,17 +81,11 @@ def ingest_monthly_trips_to_database(spark: SparkSession, path: str, url: str, t
                                      writers: int | None = None, properties: dict | None = None) -> int:
     """Replace a database table with one month's typed trips, inserted in batches of `chunksize` rows.
 
-    The file is fully validated (every cell parsed) before the table is
-    touched, so a bad cell leaves the database table as it was.  Each Spark
-    task inserts its share over its own connection.
+    The new rows take the table's place when all of them are in the database,
+    so a load that fails, on a bad cell or on a lost connection, leaves the old
+    ones.  Each Spark task inserts its share over its own connection.
     """
-    rows = read_month_file(spark, path, with_index).cache()
-    try:
-        loaded = rows.count()
-        write_jdbc(rows, url, table, chunksize=chunksize, writers=writers, properties=properties)
-    finally:
-        rows.unpersist()
-    return loaded
+    return write_jdbc(read_month_file(spark, path, with_index), url, table, chunksize=chunksize, writers=writers, properties=properties)
 
 
 def ingest_file(spark: SparkSession, path: str, target_table: str, chunksize: int | None = None) -> int:
@@ -109,17 +103,12 @@ def ingest_file_to_database(spark: SparkSession, path: str, url: str, table: str
                             writers: int | None = None, properties: dict | None = None) -> int:
     """Replace a database table with any CSV (types inferred) or Parquet file, in batches of `chunksize` rows.
 
-    The extension and the path are checked, and all rows are read and typed
-    into the checkpoint folder, before the target is touched; a file that fails
-    leaves the old rows.  NaN becomes null.  Returns the rows loaded.
+    The extension and the path are checked before the database is touched, and
+    the old rows stay until all new ones are in it, also if the load fails.
+    NaN becomes null.  Returns the rows loaded.
     """
     detect_format(path)
-    if chunksize <= 0:
-        raise ValueError("chunksize must be positive")
-    checkpoint_dir(spark)
-    rows = nan_to_null(read_auto(spark, path)).checkpoint()
-    write_jdbc(rows, url, table, chunksize=chunksize, writers=writers, properties=properties)
-    return rows.count()
+    return write_jdbc(nan_to_null(read_auto(spark, path)), url, table, chunksize=chunksize, writers=writers, properties=properties)
 
 
 def ingest_zone_lookup(spark: SparkSession, path: str, target_table: str = "zones", with_index: bool = False) -> int:

@@ -40,7 +40,7 @@ def output_root(spark: SparkSession) -> str:
 
 def unique_suffix() -> str:
     """A sortable, collision-free suffix for versioned folders and per-run names."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{stamp}_{uuid.uuid4().hex[:8]}"
 
 

@@ -89,21 +89,21 @@ def point_table(spark: SparkSession, name: str, location: str, schema: T.StructT
             raise
     else:
         _show(spark, target, fresh, "ALTER" if before else "CREATE")
-    _forget_versions(spark, name, before)
+    _forget_versions(spark, name, before, fresh)
 
 
 def _show(spark: SparkSession, target: str, version: str, verb: str) -> None:
     spark.sql(f"{verb} VIEW {target} AS {VIEW_QUERY}{version}")
 
 
-def _forget_versions(spark: SparkSession, name: str, before: str | None) -> None:
+def _forget_versions(spark: SparkSession, name: str, before: str | None, current: str) -> None:
     """Drop the definitions of versions older than `before`.  No files are touched."""
     db, table = _split(name)
     mark = f"{table}{VERSION_MARK}"
     names = spark.sql(f"SHOW TABLES{f' IN `{db}`' if db else ''} LIKE '{mark}*'").collect()
     for row in names:
         version = f"`{db}`.`{row.tableName}`" if db else f"`{row.tableName}`"
-        if before and row.tableName.startswith(mark) and version < before:
+        if before and row.tableName.startswith(mark) and version < before and version != current:
             spark.sql(f"DROP TABLE IF EXISTS {version}")
 
 

@@ -22,6 +22,7 @@ from farebox.functions.nulls import normalize_nulls
 from farebox.functions.parse import DECIMAL_TEXT, FAIL, typed_frame
 from farebox.schemas import YELLOW_DECLARED
 from farebox.session import broadcast_if_small, checkpoint_dir
+from farebox.sources.quoted_lines import has_quoted_line_breaks, read_quoted_csv
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST"}
 
@@ -51,9 +52,11 @@ def header_names(spark: SparkSession, paths) -> list[str]:
     return names
 
 
-def read_csv_text(spark: SparkSession, paths, names: Sequence[str] | None = None) -> DataFrame:
+def read_csv_text(spark: SparkSession, paths, names: Sequence[str] | None = None, line_breaks: bool = False) -> DataFrame:
     """Every cell as text under the header's names; an empty cell is null.
 
+    With `line_breaks`, quoted cells may hold line breaks.
+
     With several files, each is read under its own header and the columns are
     matched by name, so their order may differ; a file with other names fails.
     `names` gives the order of the result (default: the first file's).
@@ -68,7 +71,7 @@ def read_csv_text(spark: SparkSession, paths, names: Sequence[str] | None = None
     for own, same in by_header.items():
         check_header(own, names)
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in own])
-        part = spark.read.schema(schema).options(**CSV_OPTIONS).csv(same)
+        part = read_quoted_csv(spark, same, schema, CSV_OPTIONS) if line_breaks else spark.read.schema(schema).options(**CSV_OPTIONS).csv(same)
         parts.append(part if len(by_header) == 1 and list(own) == names else
                      part.select(*[F.col(f"`{n}`") for n in names]))
     return reduce(DataFrame.unionByName, parts)
@@ -191,5 +194,8 @@ def apply_inferred_types(text: DataFrame) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, paths) -> DataFrame:
-    """Read CSV files with a header, types inferred from all values, missing-value tokens null."""
-    return apply_inferred_types(read_csv_text(spark, paths))
+    """Read CSV files with a header, types inferred from all values, missing-value tokens null.
+
+    Quoted cells may hold line breaks; files without any are read in the plain, cheaper way.
+    """
+    return apply_inferred_types(read_csv_text(spark, paths, line_breaks=has_quoted_line_breaks(spark, _paths(paths))))

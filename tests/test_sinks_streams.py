@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from farebox.schemas import YELLOW_COLUMNS
 from farebox.sinks import files as file_sinks
 from farebox.sinks import jdbc, tables
 from farebox.streaming import trips as streams
@@ -70,6 +71,35 @@ def test_jdbc_round_trip_keeps_rows_nulls_and_wall_clock(spark, green):
         assert dict(back.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
 
 
+def test_a_task_that_committed_twice_adds_no_rows(spark, green):
+    url, staging = "jdbc:derby:memory:farebox_retries;create=true", "staged_trips"
+    jdbc.write_jdbc(green.limit(1), url, "trips")
+    jdbc.stage_rows(green.coalesce(1), url, staging, 2)
+    first = jdbc.read_jdbc(spark, url, staging)
+    assert jdbc.read_jdbc(spark, url, "trips").count() == 1
+    # Its second run: the same rows once more, under the next attempt.
+    again = spark.createDataFrame(first.withColumn(jdbc.ATTEMPT, F.col(jdbc.ATTEMPT) + 1).collect(), first.schema)
+    again.write.format("jdbc").option("url", url).option("dbtable", f'"{staging}"').mode("append").save()
+    assert jdbc.read_jdbc(spark, url, staging).count() == 8
+    jdbc.publish_staged(spark, url, staging, "trips")
+    back = jdbc.read_jdbc(spark, url, "trips")
+    assert back.columns == green.columns and sorted(back.collect(), key=repr) == sorted(green.collect(), key=repr)
+
+
+def test_a_failed_database_load_leaves_the_old_rows(spark, green, monkeypatch):
+    url = "jdbc:derby:memory:farebox_failures;create=true"
+    assert jdbc.write_jdbc(green, url, "trips", chunksize=1) == 4
+    with pytest.raises(Exception):
+        jdbc.write_jdbc(green.withColumn("total_amount", F.raise_error(F.lit("boom")).cast("double")), url, "trips")
+    drop = jdbc.quote_identifier
+    monkeypatch.setattr(jdbc, "quote_identifier", lambda name: drop("no such table") if name == "trips" else drop(name))
+    monkeypatch.setattr(jdbc, "_table_exists", lambda *_: True)
+    with pytest.raises(Exception):  # the swap fails half-way, after the marks are gone
+        jdbc.write_jdbc(green.limit(1), url, "trips")
+    monkeypatch.undo()
+    assert jdbc.read_jdbc(spark, url, "trips").count() == 4
+
+
 def test_stream_dedupe_survives_restarts(spark, green, scratch_dir):
     source, out, ck = (os.path.join(scratch_dir, n) for n in ("in", "out", "ck"))
     green.limit(2).coalesce(1).write.mode("append").parquet(source)
@@ -80,6 +110,51 @@ def test_stream_dedupe_survives_restarts(spark, green, scratch_dir):
     assert sorted(spark.read.parquet(out).collect()) == sorted(green.distinct().collect())
 
 
+def test_months_stay_current_in_whatever_order_deliveries_land(spark, scratch_dir, monkeypatch):
+    landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
+    header = ",".join(YELLOW_COLUMNS)
+    os.makedirs(landing)
+
+    def land(month, day, *distances):
+        lines = [",".join("2024-01-05 00:00:00" if "datetime" in c else d if c == "trip_distance" else "1" for c in YELLOW_COLUMNS) for d in distances]
+        with open(f"{landing}/202403{day:02d}T000000_yellow_tripdata_2024-{month:02d}.csv", "w") as f:
+            f.write("\n".join([header, *lines, ""]))
+
+    def table():
+        streams.keep_months_current(spark, landing, out, ck, files_per_batch=2)
+        rows = streams.read_current_months(spark, out).select("source_file", "received_at", "trip_distance").collect()
+        return sorted((int(r[0][-6:-4]), r[1].day, r[2]) for r in rows)
+
+    assert table() == []
+    land(1, 5, "1.5", "1.5", "2")
+    land(2, 9, "4", "broken")                       # the only delivery of its month does not parse
+    assert table() == [(1, 5, 1.5), (1, 5, 1.5), (1, 5, 2.0)]
+    land(1, 3, "7")                                 # an older delivery lands late
+    land(3, 1, "8")
+    assert table() == [(1, 5, 1.5), (1, 5, 1.5), (1, 5, 2.0), (3, 1, 8.0)]
+    land(1, 8, "3")                                 # a correction, and a newer one that does not parse
+    land(1, 9, "3", "x")
+    assert table() == [(1, 8, 3.0), (3, 1, 8.0)] == table()
+    assert spark.read.parquet(f"{out}_rejects").count() == 2
+
+    # The job dies after writing a month's data and before committing it.
+    land(3, 4, "9")
+    commit = streams._write_good_deliveries
+
+    def dies(*args):
+        commit(*args)
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(streams, "_write_good_deliveries", dies)
+    with pytest.raises(Exception, match="stopped"):
+        table()
+    assert streams.read_current_months(spark, out).where("trip_distance = 8").count() == 1
+    monkeypatch.undo()
+    assert table() == [(1, 8, 3.0), (3, 4, 9.0)]
+    # Progress is lost: all files are met again, and nothing changes.
+    streams.keep_months_current(spark, landing, out, f"{ck}2", files_per_batch=1)
+    assert table() == [(1, 8, 3.0), (3, 4, 9.0)]
+
+
 def test_running_daily_summary_counts_each_row_once(spark, green, scratch_dir):
     source, out, ck = (os.path.join(scratch_dir, n) for n in ("in", "out", "ck"))
     green.limit(1).coalesce(1).write.mode("append").parquet(source)
