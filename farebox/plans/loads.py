@@ -20,12 +20,12 @@ from py4j.protocol import Py4JJavaError
 
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, parse_and_flag, typed_frame
 from farebox.functions.nulls import nan_to_null
-from farebox.operators.deliveries import landing_delivery
+from farebox.operators.deliveries import delivery_label, landing_delivery
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, local_table, output_root, run_database, spread, unique_suffix
+from farebox.session import local_table, output_root, run_database, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
 from farebox.sinks.jdbc import write_jdbc
-from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, replace_table
+from farebox.sinks.tables import append_to_table, create_empty_table, create_insert_select, point_table, replace_table, version_folder
 from farebox.sources.csv import (
     HEADER_MISMATCH,
     check_header,
@@ -154,31 +154,27 @@ def ingest_sample(spark: SparkSession, path: str, target_table: str, probe_rows:
 def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> DataFrame:
     """Load every delivered yellow file of a landing folder and report rows loaded per delivery and in total.
 
-    Files are named ``<received yyyyMMddTHHmmss>_<source file>``.  Every cell
-    is parsed once: the typed lines, flagged with their first bad cell, are
-    cached; one aggregate over them finds the deliveries without bad lines,
-    and those deliveries' rows are written in one job whose observed row
-    count is the total.  For such deliveries lenient typing equals strict
-    typing.  A delivery that fails reports no row and is not in the total: one
-    with an unparseable cell, a line of the wrong length or other column names.
+    Files are named ``<received yyyyMMddTHHmmss>_<source file>``.  Every cell is
+    parsed once, and every line is written once, to a folder of its delivery
+    together with the verdict on it.  The table then shows the folders without
+    a bad line; for these, lenient typing equals strict typing.  A delivery
+    that fails reports no row and is not in the total: one with an unparseable
+    cell, a line of the wrong length or other column names.
     """
     files = [r.path for r in spark.read.format("binaryFile").load(landing_dir).select("path").collect()]
     text = read_csv_lines(spark, files, YELLOW_COLUMNS)
-    lines = text.select(*landing_delivery(F.col("file_path")), *YELLOW_COLUMNS, "malformed")
-    flagged = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at", "malformed"]).cache()
-    try:
-        # One row per delivered file: a small table, kept for the load and the report.
-        per_delivery = local_table(flagged.groupBy("source_file", "received_at")
-                                          .agg(F.count(F.lit(1)).alias("rows_loaded"),
-                                               F.count_if(F.col("malformed") | F.col("bad_column").isNotNull()).alias("bad_lines"))
-                                          .where(F.col("bad_lines") == 0)
-                                          .drop("bad_lines"))
-        good_deliveries = broadcast_if_small(per_delivery.select("source_file", "received_at"))
-        good = (flagged.join(good_deliveries, ["source_file", "received_at"], "left_semi")
-                       .select("source_file", "received_at", *YELLOW_COLUMNS))
-        total = replace_table(spark, good, target_table)
-    finally:
-        flagged.unpersist()
+    lines = spread(text.select(*landing_delivery(F.col("file_path")), *YELLOW_COLUMNS, "malformed"))
+    typed = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at", "malformed"])
+    bad = (F.col("malformed") | F.col("bad_column").isNotNull()).alias("bad")
+    flagged = typed.select("source_file", "received_at", *YELLOW_COLUMNS, bad, delivery_label().alias("delivery"))
+    folder = version_folder(spark, target_table)
+    flagged.write.partitionBy("delivery").parquet(folder)
+    # One row per delivered file: a small table, kept for the load and the report.
+    verdicts = spark.read.schema(flagged.schema).parquet(folder).groupBy("source_file", "received_at", "delivery")
+    good = local_table(verdicts.agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if("bad").alias("bad_lines")).where("bad_lines = 0"))
+    point_table(spark, target_table, folder, flagged.drop("bad").schema, ("delivery",), [{"delivery": r.delivery} for r in good.collect()])
+    per_delivery = good.select("source_file", "received_at", "rows_loaded")
+    total = per_delivery.agg(F.coalesce(F.sum("rows_loaded"), F.lit(0))).first()[0]
     total_row = spark.range(1).select(F.lit(None).cast("string").alias("source_file"),
                                       F.lit(None).cast("timestamp_ntz").alias("received_at"),
                                       F.lit(total).cast("long").alias("rows_loaded"))

@@ -16,6 +16,7 @@ mapped to the catalog form (``green_tripdata_2024-11`` becomes
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from farebox.session import catalog_name, output_root, unique_suffix
 
 log = logging.getLogger(__name__)
 
-VIEW_QUERY = "SELECT * FROM "
 VERSION_MARK = "__v_"
 
 
@@ -63,39 +63,42 @@ def current_version(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(target):
         return None
     text = spark.sql(f"DESCRIBE TABLE EXTENDED {target}").where("col_name = 'View Text'").first()
-    return text.data_type.removeprefix(VIEW_QUERY) if text else target
+    return text.data_type.rsplit(" FROM ", 1)[1] if text else target
 
 
 def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                partition_by: tuple[str, ...] = ()) -> None:
+                partition_by: tuple[str, ...] = (), partitions: Sequence[dict[str, str]] | None = None) -> None:
     """Let `name` show the Parquet files at `location`, whatever it showed before.
 
+    With `partitions`, the name shows only these, without the columns that tell
+    them apart; what else lies at `location` stays unseen.
     A table of that name that was not made here gives way to the view: it is
     renamed first, and gets its name back if the view cannot be created.
     """
     target, fresh = qualified(name), qualified(f"{name}{VERSION_MARK}{unique_suffix()}")
     partitioned = f" PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {fresh} ({_column_ddl(schema)}) USING parquet{partitioned} LOCATION '{location}'")
-    if partition_by:
+    if partitions:
+        values = (", ".join(f"{_quoted(k)} = '{v}'" for k, v in p.items()) for p in partitions)
+        spark.sql(f"ALTER TABLE {fresh} ADD {' '.join(f'PARTITION ({v})' for v in values)}")
+    elif partition_by and partitions is None:
         spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+    shown = "*" if partitions is None else ", ".join(_quoted(c) for c in schema.names if c not in partition_by)
+    query = f"SELECT {shown} FROM {fresh}"
     before = current_version(spark, name)
     if before == target:
         before = qualified(f"{name}{VERSION_MARK}0")
         spark.sql(f"ALTER TABLE {target} RENAME TO {before}")
         try:
-            _show(spark, target, fresh, "CREATE")
+            spark.sql(f"CREATE VIEW {target} AS {query}")
         except Exception:
             spark.sql(f"ALTER TABLE {before} RENAME TO {target}")
             raise
     else:
-        _show(spark, target, fresh, "ALTER" if before else "CREATE")
+        spark.sql(f"{'ALTER' if before else 'CREATE'} VIEW {target} AS {query}")
     _forget_versions(spark, name, before, fresh)
 
 
-def _show(spark: SparkSession, target: str, version: str, verb: str) -> None:
-    spark.sql(f"{verb} VIEW {target} AS {VIEW_QUERY}{version}")
-
-
 def _forget_versions(spark: SparkSession, name: str, before: str | None, current: str) -> None:
     """Drop the definitions of versions older than `before`.  No files are touched."""
     db, table = _split(name)

@@ -157,12 +157,15 @@ def read_csv_first_rows(spark: SparkSession, path: str, n: int = 100, declared=Y
                         on_error: str = FAIL) -> DataFrame:
     """Exactly the first `n` data lines of a CSV file in file order, typed, with their position.
 
-    Lines after `n` are filtered out before typing, so their cells are never parsed.
+    For previews and trial loads: the lines are fetched to the driver, and
+    Spark reads a file's splits from the first on only until it has them.
+    Cells after them are never parsed.
     """
     names = header_names(spark, path)
     check_header(names, [c for c, _ in declared])
-    indexed = with_row_index(read_csv_text(spark, path, names))
-    return typed_frame(indexed.where(F.col("index") < F.lit(n)), declared, on_error, keep=["index"])
+    lines = read_csv_text(spark, path, names).limit(n).collect()
+    numbered = spark.createDataFrame([(i, *line) for i, line in enumerate(lines)], "index long, " + ", ".join(f"`{c}` string" for c in names))
+    return typed_frame(numbered, declared, on_error, keep=["index"])
 
 
 def infer_column_types(text: DataFrame) -> list[str]:

@@ -11,7 +11,7 @@ from farebox.plans.load_requests import scan_auto_format
 from farebox.schemas import YELLOW_COLUMNS
 from farebox.session import broadcast_if_small
 from farebox.sinks import tables
-from farebox.sources.csv import read_csv_indexed, read_csv_inferred
+from farebox.sources.csv import read_csv_first_rows, read_csv_indexed, read_csv_inferred
 from farebox.sources.files import read_monthly
 from farebox.sources.url import read_url_csv
 from farebox.streaming import trips
@@ -93,6 +93,22 @@ def test_inference_keeps_long_integers_and_odd_names(spark, scratch_dir):
     assert spark.table("odd_names").where("`trip.distance` = 1.5").count() == 1
 
 
+def test_first_lines_come_from_the_first_splits_alone(spark, scratch_dir):
+    """The end of the file is no text at all, so reading it would fail."""
+    path = write(f"{scratch_dir}/long.csv", ["a,n", *(f"x,{i}" for i in range(200_000))])
+    with open(path, "ab") as f:
+        f.write(b'"a,b,c\n' * 50_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+        first = read_csv_first_rows(spark, path, 30_000, (("a", "string"), ("n", "long")))
+        assert sorted(map(tuple, first.select("index", "n").collect())) == [(i, i) for i in range(30_000)]
+        with pytest.raises(Exception):
+            read_csv_first_rows(spark, path, 250_000, (("a", "string"), ("n", "long"))).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_replace_stopped_at_any_statement_leaves_a_whole_table(spark, monkeypatch):
     """Stop the replace after each of its catalog statements in turn, as if the process had died there."""
     run, done = type(spark).sql, []
