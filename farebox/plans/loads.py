@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 
 from farebox.functions.parse import FAIL, PARSE_ERROR_MARKER, parse_and_flag, typed_frame
 from farebox.functions.nulls import nan_to_null
-from farebox.operators.deliveries import delivery_label, landing_delivery
+from farebox.operators.deliveries import landed_deliveries
 from farebox.schemas import DEFAULT_CHUNKSIZE, LONG, STRING, YELLOW_COLUMNS, YELLOW_DECLARED
 from farebox.session import local_table, output_root, run_database, spread, unique_suffix
 from farebox.sinks.files import overwrite_month, write_parquet
@@ -162,11 +162,11 @@ def load_audit(spark: SparkSession, landing_dir: str, target_table: str) -> Data
     cell, a line of the wrong length or other column names.
     """
     files = [r.path for r in spark.read.format("binaryFile").load(landing_dir).select("path").collect()]
-    text = read_csv_lines(spark, files, YELLOW_COLUMNS)
-    lines = spread(text.select(*landing_delivery(F.col("file_path")), *YELLOW_COLUMNS, "malformed"))
-    typed = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at", "malformed"])
+    landed = F.broadcast(landed_deliveries(spark, landing_dir))  # one row for each file
+    lines = spread(read_csv_lines(spark, files, YELLOW_COLUMNS).join(landed, "file_path"))
+    typed = parse_and_flag(lines, YELLOW_DECLARED, keep=["source_file", "received_at", "delivery", "malformed"])
     bad = (F.col("malformed") | F.col("bad_column").isNotNull()).alias("bad")
-    flagged = typed.select("source_file", "received_at", *YELLOW_COLUMNS, bad, delivery_label().alias("delivery"))
+    flagged = typed.select("source_file", "received_at", *YELLOW_COLUMNS, bad, "delivery")
     folder = version_folder(spark, target_table)
     flagged.write.partitionBy("delivery").parquet(folder)
     # One row per delivered file: a small table, kept for the load and the report.
