@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from farebox.llm.runtime import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-HELD_CHUNKS = 400_000  # encoded chunks that a task remembers; more only saves time
+HELD_CHUNKS = 200_000  # encoded chunks that a task remembers; more only saves time
 SLICE_CHARS = 4_000_000
 NEVER = 1 << 60
 
