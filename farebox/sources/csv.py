@@ -180,7 +180,7 @@ def infer_column_types(text: DataFrame) -> list[str]:
         value = F.col(f"`{c}`")
         whole = value.rlike(WHOLE_NUMBER_TEXT)
         exact = value.try_cast("double").try_cast("decimal(38,0)") == value.try_cast("decimal(38,0)")
-        checks.append(F.bool_and(whole & value.try_cast("long").isNotNull()).alias(f"long{i}"))
+        checks.append(F.bool_and(F.when(value.isNotNull(), whole & value.try_cast("long").isNotNull())).alias(f"long{i}"))
         checks.append(F.bool_and(value.rlike(DECIMAL_TEXT) & (~whole | F.coalesce(exact, F.lit(False)))).alias(f"double{i}"))
     verdict = text.agg(*checks).first()
     return ["long" if verdict[f"long{i}"] is not False else "double" if verdict[f"double{i}"] else "string"

@@ -57,6 +57,11 @@ def test_load_of_a_file_with_line_breaks(spark, scratch_dir):
     assert spark.table("notes").count() == 2
 
 
+def test_missing_cells_leave_whole_numbers_whole(spark, scratch_dir):
+    path = write_csv(f"{scratch_dir}/gaps.csv", [(1, "5", "1.5"), (2, "NA", ""), (3, "", "2")], "\n")
+    assert read_csv_inferred(spark, path).dtypes == [("id", "bigint"), ("text", "bigint"), ("n", "double")]
+
+
 def test_only_breaks_inside_quotes_count(spark, scratch_dir):
     for text, want in (('a,b\r\n"1",2\r\n', False), ('a,b\n"x\ny",2\n', True), ('a,b\n"x\ry",2\n', True), ('a,b\r"1",2\r', False)):
         with open(f"{scratch_dir}/probe.csv", "w", newline="") as f:
