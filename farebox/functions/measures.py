@@ -44,8 +44,8 @@ def month_start(ts: Column) -> Column:
 
 
 def in_range(ts: Column, lo, hi) -> Column:
-    """Half-open range lo <= ts < hi on zone-less timestamps; date strings mean midnight."""
-    return (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    """Half-open range lo <= ts < hi on zone-less timestamps; dates and date strings mean midnight."""
+    return (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
 
 
 def on_day(ts: Column, day) -> Column:
@@ -58,6 +58,6 @@ def on_day(ts: Column, day) -> Column:
 
 
 def ntz_literal(value) -> Column:
-    """A zone-less timestamp literal from a naive datetime (or text), unaffected by the session time zone."""
+    """A zone-less timestamp literal from a naive datetime, a date or text, unaffected by the session time zone."""
     text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp_ntz")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.measures import in_range, money_sum, on_day, pickup_date
+from farebox.functions.measures import money_sum, pickup_date
 from farebox.operators import relational as rel
+from farebox.operators.days import PICKUP_DAY, picked_up_between, picked_up_on, replace_daily_table
 from farebox.sources.dataset import read_table
-from farebox.session import broadcast_if_small
+from farebox.session import broadcast_if_small, run_database
 from farebox.sources.inline import payment_types
 
 PICKUP = "lpep_pickup_datetime"
@@ -103,7 +104,7 @@ def timestamp_to_date_job(spark, data_dir):
 
 
 def filter_time_range_job(spark, data_dir):
-    return _green(spark, data_dir).where(in_range(F.col(PICKUP), *TIME_RANGE))
+    return picked_up_between(_green(spark, data_dir), PICKUP, *TIME_RANGE)
 
 
 def filter_threshold_job(spark, data_dir, bound: float = DISTANCE_BOUND, inclusive: bool = True):
@@ -112,7 +113,14 @@ def filter_threshold_job(spark, data_dir, bound: float = DISTANCE_BOUND, inclusi
 
 
 def filter_day_job(spark, data_dir):
-    return _green(spark, data_dir).where(on_day(F.col(PICKUP), FILTER_DAY))
+    return picked_up_on(_green(spark, data_dir), PICKUP, FILTER_DAY)
+
+
+def filter_daily_table_job(spark, data_dir):
+    """Lay all green trips out by pickup date, then read one month of them from its own folders."""
+    table = f"{run_database(spark, 'daily')}.green_trips"
+    replace_daily_table(spark, _green(spark, data_dir), table, PICKUP)
+    return picked_up_between(spark.table(table), PICKUP, *TIME_RANGE).drop(PICKUP_DAY)
 
 
 def filter_zone_name_job(spark, data_dir):

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.measures import in_range, money_avg, money_sum, month_start, on_day, pickup_date
+from farebox.functions.measures import money_avg, money_sum, month_start, pickup_date
 from farebox.functions.parse import NULL, parse_cell
+from farebox.operators.days import picked_up_between, picked_up_on
 from farebox.operators.deliveries import latest_delivery_rows
 from farebox.operators.relational import attach_zone, filter_zone_name, winner
 from farebox.schemas import DOUBLE, TIMESTAMP
@@ -67,7 +68,7 @@ def daily_trip_summary_by_color(yellow_text: DataFrame, green: DataFrame) -> Dat
 
 def short_trip_count(trips: DataFrame, pickup: str, lo, hi, bound: float = SHORT_TRIP_BOUND) -> DataFrame:
     """Trips picked up in [lo, hi) whose distance is at most `bound`."""
-    hits = trips.where(in_range(F.col(pickup), lo, hi) & (F.col("trip_distance") <= F.lit(bound)))
+    hits = picked_up_between(trips, pickup, lo, hi).where(F.col("trip_distance") <= F.lit(bound))
     return hits.agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -79,7 +80,7 @@ def longest_trip_day(trips: DataFrame, pickup: str, limit: float = LONG_TRIP_LIM
 
 
 def _pickup_zone_totals(trips: DataFrame, zones: DataFrame, pickup: str, day) -> DataFrame:
-    on_that_day = trips.where(on_day(F.col(pickup), day)).select("PULocationID", "total_amount")
+    on_that_day = picked_up_on(trips, pickup, day).select("PULocationID", "total_amount")
     named = attach_zone(on_that_day, zones, "PULocationID", attributes=("Zone",))
     return (named.groupBy(F.col("Zone").alias("zone"))
                  .agg(money_sum(F.col("total_amount")).alias("total_amount"),
@@ -99,7 +100,7 @@ def top_pickup_zone(trips: DataFrame, zones: DataFrame, pickup: str, day, rank_b
 def top_tip_dropoff_zone(trips: DataFrame, zones: DataFrame, pickup: str, pickup_zone: str,
                          lo, hi, measure: str = "max") -> DataFrame:
     """Drop-off zone name with the largest tip (or summed tips) for trips from one pickup zone in [lo, hi)."""
-    in_month = trips.where(in_range(F.col(pickup), lo, hi)).select("PULocationID", "DOLocationID", "tip_amount")
+    in_month = picked_up_between(trips, pickup, lo, hi).select("PULocationID", "DOLocationID", "tip_amount")
     from_zone = filter_zone_name(in_month, zones, pickup_zone, "PULocationID")
     named = attach_zone(from_zone, zones, "DOLocationID", attributes=("Zone",))
     agg = F.max("tip_amount") if measure == "max" else money_sum(F.col("tip_amount"))
