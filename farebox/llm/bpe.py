@@ -24,6 +24,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
+from tokenizers.pre_tokenizers import Split
 
 from farebox.llm.runtime import read_table
 
@@ -45,6 +48,21 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in visible else chr(next(hidden)) for b in range(256)]
 
 
+def later_characters() -> dict[str, str | dict[int, str]]:
+    """How the tokenizers library reads characters that Python's older Unicode tables lack.
+
+    `other` has the letters and digits that `regex` knows and the library does
+    not, as ranges for a pattern; `lower` has small letters by capital.
+    """
+    unassigned = "".join(chr(c) for c in range(0x40000) if unicodedata.category(chr(c)) == "Cn")
+    newer = "".join(regex.findall(r"[\p{L}\p{N}]", unassigned))
+    known = {part for part, _ in Split(Regex(r"[\p{L}\p{N}]"), "removed", invert=True).pre_tokenize_str(newer)}
+    codes = np.array([ord(c) for c in newer if c not in known], np.int64)
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1) if len(codes) else []
+    small = {ord(c): Lowercase().normalize_str(c) for c in newer}
+    return {"other": "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs), "lower": {c: s for c, s in small.items() if s != chr(c)}}
+
+
 class TokenAutomaton:
     """The automaton of a list of merges.
 
@@ -135,7 +153,11 @@ class ChunkEncoder(dict):
         self.automaton = TokenAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.any_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pieces, later = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], spec["later"]
+        for kind in (r"\p{L}", r"\p{N}") if later["other"] else ():
+            pieces = pieces.replace(kind, f"[{kind}--[{later['other']}]]")
+        self.small = later["lower"]
+        self.pieces = regex.compile(pieces, regex.V1)
         self.white = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
         self.separators = regex.compile(r"[\x1c-\x1f]")  # white space to str.split only
         self.letters = byte_letters()
@@ -148,7 +170,7 @@ class ChunkEncoder(dict):
         elif chunk[:-1].isalpha() and chunk[-1] in ".,":
             found = self._word(chunk[:-1]) + self._word(chunk[-1])
         else:
-            found = b"".join(map(self._word, self.pieces.findall(chunk)))
+            found = b"".join(map(self._word, self.pieces.findall(chunk if chunk.isascii() else chunk.translate(self.small))))
         self[chunk] = found
         return found
 
@@ -182,13 +204,13 @@ class ChunkEncoder(dict):
 
 
 def read_spec(path: str) -> dict:
-    """A tokenizer file, checked to be of the supported kind."""
+    """A tokenizer file, checked to be of the supported kind, and what its characters need under `later`."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     model, steps = spec["model"], [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
     if model["type"] != "BPE" or not model.get("end_of_word_suffix") or steps != ["NFC", "Replace", "Lowercase"] or spec["decoder"]:
         raise ValueError(f"{path}: not a lower-casing byte-pair encoding with a word-end suffix")
-    return spec
+    return spec | {"later": later_characters()}
 
 
 def shared_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], ChunkEncoder]:

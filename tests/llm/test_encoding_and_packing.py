@@ -29,6 +29,15 @@ def test_encoder_equals_the_library_on_random_texts(library):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_every_character_is_read_as_the_library_reads_it(library):
+    encoder = ChunkEncoder(read_spec(tokenizer_path()))
+    characters = [chr(c) for c in range(0x40000) if not 0xD800 <= c < 0xE000]
+    for first in range(0, len(characters), 20_000):
+        texts = [f"a{c}b {c}1" for c in characters[first : first + 20_000]]
+        for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, ascii(text)
+
+
 def test_automaton_leaves_out_tokens_that_no_word_reaches():
     # After b and c have merged, a b never stands before c, so the last merge builds nothing.
     vocabulary = {t: i for i, t in enumerate(["a", "b", "c", "a$", "b$", "c$", "bc", "ab", "abc"])}
