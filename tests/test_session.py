@@ -5,8 +5,10 @@ from __future__ import annotations
 from farebox.operators.relational import attach_zone
 from farebox.session import (
     BROADCAST_MAX_ROWS_CONF,
+    OPEN_FILES_CONF,
     broadcast_if_small,
     catalog_name,
+    files_kept_open,
     local_table,
     quote_identifier,
     spread,
@@ -54,3 +56,14 @@ def test_table_names():
     assert catalog_name("GREEN_Tripdata_2024-11") == "green_tripdata_2024_11"
     assert quote_identifier('green_tripdata_2024-11') == '"green_tripdata_2024-11"'
     assert quote_identifier('we"ird') == '"we""ird"'
+
+
+def test_partitioned_writes_do_not_sort_while_files_are_kept_open(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS by_part (n BIGINT, part INT) USING parquet PARTITIONED BY (part)")
+
+    def plan():
+        return spark.sql("EXPLAIN INSERT INTO by_part SELECT id, CAST(id % 3 AS INT) FROM range(9)").first()[0]
+    before = spark.conf.get(OPEN_FILES_CONF)
+    with files_kept_open(spark):
+        assert "Sort" not in plan()
+    assert "Sort" in plan() and spark.conf.get(OPEN_FILES_CONF) == before
