@@ -67,3 +67,9 @@ def test_partitioned_writes_do_not_sort_while_files_are_kept_open(spark):
     with files_kept_open(spark):
         assert "Sort" not in plan()
     assert "Sort" in plan() and spark.conf.get(OPEN_FILES_CONF) == before
+
+
+def test_spread_rows_are_dealt_by_place_and_kept_whole(spark):
+    rows = spread(spark.range(0, 1000, 1, 1).selectExpr("id", "id % 2 AS twice"), 4)
+    assert "RoundRobinPartitioning" not in rows._jdf.queryExecution().toString()
+    assert rows.columns == ["id", "twice"] and sorted(r.id for r in rows.collect()) == list(range(1000))
