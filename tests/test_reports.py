@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from farebox import session
 from farebox.functions.parse import NULL, typed_yellow
 from farebox.operators.deliveries import reconcile_redelivered
 from farebox.operators.relational import sort_rows
@@ -160,6 +161,14 @@ def test_reconcile_matches_trips_with_missing_cells(spark):
     assert got == {("changed", "1.00"), ("changed", "2.00")}
 
 
+def test_reconcile_counts_in_more_tasks_for_more_lines(spark, sf001, monkeypatch):
+    lines = read_table(spark, sf001, "yellow_trip_text")
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    plan = reconcile_redelivered(lines)._jdf.queryExecution().executedPlan().toString()
+    tasks = -(-lines.count() // 1000)
+    assert any("hashpartitioning(source_file" in line and f", {tasks})" in line for line in plan.split("\n"))
+
+
 def test_quarantine_tables_hold_every_line_once(spark, odd):
     lines = read_table(spark, odd, "yellow_trip_text")
     report = yellow_text.quarantine_bad_lines(spark, lines, "q_good", "q_bad")
