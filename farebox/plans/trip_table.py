@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.functions.parse import parse_and_flag
 from farebox.operators.deliveries import latest_delivery_rows
 from farebox.schemas import DOUBLE, LONG, NULL_TOKENS, TIMESTAMP, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import broadcast_if_small, run_database
+from farebox.session import broadcast_if_small, grouped_in_tasks, run_database
 from farebox.sinks.tables import replace_table
 from farebox.sources.dataset import read_table
 
@@ -24,7 +24,9 @@ def all_trips(yellow_text: DataFrame, green: DataFrame) -> DataFrame:
     """Every yellow and green trip once, with the columns that both colors share."""
     parsed = parse_and_flag(latest_delivery_rows(yellow_text), YELLOW_DECLARED).where("bad_column IS NULL")
     parts = []
-    for color, prefix, trips in (("yellow", "tpep", parsed.select(*YELLOW_COLUMNS)), ("green", "lpep", green)):
+    for color, prefix, trips, source in (("yellow", "tpep", parsed.select(*YELLOW_COLUMNS), yellow_text), ("green", "lpep", green, green)):
+        keys = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime", "PULocationID", "DOLocationID"
+        trips = grouped_in_tasks(trips, source.count(), *keys)
         times = [F.col(f"{prefix}_{end}_datetime").cast("timestamp_ntz").alias(f"{end}_datetime") for end in ("pickup", "dropoff")]
         parts.append(trips.distinct().select(F.lit(color).alias("color"), *times, *[F.col(c).cast(t) for c, t in SHARED.items()]))
     return parts[0].unionByName(parts[1])
