@@ -24,7 +24,7 @@ from farebox.functions.parse import FAIL, typed_frame
 from farebox.plans.load_requests import accepted_requests
 from farebox.plans.loads import is_parse_failure
 from farebox.schemas import DECLARED_BY_COLOR, MONTHLY_FILE_NAME, YELLOW_COLUMNS, YELLOW_DECLARED
-from farebox.session import check_catalog_name, checkpoint_dir
+from farebox.session import check_catalog_name, checkpoint_dir, spread
 from farebox.sinks.tables import replace_table
 from farebox.sources.csv import check_header
 from farebox.sources.url import probe_urls, read_url_text
@@ -61,7 +61,7 @@ def _download(spark: SparkSession, url: str, color: str) -> DataFrame | str:
         check_header(text.columns, [n for n, _ in declared])
         # One task reads an address in file order, so that a line's ID in it is its position.
         placed = text.withColumn("index", F.monotonically_increasing_id()) if color == "yellow" else text
-        return typed_frame(placed, declared, FAIL, keep=["index"] if color == "yellow" else []).checkpoint()
+        return typed_frame(spread(placed), declared, FAIL, keep=["index"] if color == "yellow" else []).checkpoint()
     except (Py4JJavaError, PySparkException, ValueError) as error:
         if not is_parse_failure(error):
             raise

@@ -31,36 +31,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SOURCE_NAME = "farebox_url_csv"
 URL_SEPARATOR = "\n"
-BATCH_ROWS = 65_536
+BLOCK_BYTES = 16 << 20  # parsed at a time; no record may be longer
+BYTE_ORDER_MARK = "\ufeff"
 TIMEOUT_SECONDS = 300
 
 
 MALFORMED_FILE = "malformed CSV file"
 
 
-def _open(url: str):
+def _bytes(url: str):
     stream = urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS)
-    if url.lower().endswith(".gz"):
-        stream = gzip.GzipFile(fileobj=stream)
-    return io.TextIOWrapper(stream, encoding="utf-8", newline="")
+    return gzip.GzipFile(fileobj=stream) if url.lower().endswith(".gz") else stream
 
 
-def _records(url: str):
-    """The records of a CSV file, from its header on.  An empty or damaged file raises `MALFORMED_FILE`."""
-    with _open(url) as text:
+def url_header(url: str) -> list[str]:
+    """The first record of a CSV file.  An empty or damaged file raises `MALFORMED_FILE`."""
+    with io.TextIOWrapper(_bytes(url), encoding="utf-8", newline="") as text:
         try:
-            empty = True
-            for row in csv.reader(text):
-                empty = False
-                yield row
+            header = next(csv.reader(text), None)
         except (EOFError, zlib.error, gzip.BadGzipFile, UnicodeDecodeError, csv.Error) as error:
-            raise ValueError(f"{MALFORMED_FILE}: {url} cannot be read to its end: {error}") from error
-        if empty:
-            raise ValueError(f"{MALFORMED_FILE}: {url} is empty")
-
-
-def url_header(url: str) -> list[str]:
-    return next(_records(url))
+            raise ValueError(f"{MALFORMED_FILE}: {url} cannot be read: {error}") from error
+    if header is None:
+        raise ValueError(f"{MALFORMED_FILE}: {url} is empty")
+    return header
 
 
 class UrlPartition(InputPartition):
@@ -79,27 +72,24 @@ class UrlCsvReader(DataSourceReader):
 
     def read(self, partition):
         import pyarrow as pa
+        from pyarrow import csv as arrow_csv
 
-        def batch(rows):
-            columns = list(zip(*rows)) if rows else [[] for _ in self.names]
-            arrays = [pa.array([None if v == "" else v for v in col], type=pa.string()) for col in columns]
-            return pa.RecordBatch.from_arrays(arrays, names=self.names)
-
-        records = _records(partition.url)
-        if next(records) != self.header:
-            raise ValueError(f"{MALFORMED_FILE}: the header of {partition.url} differs from the first file's header")
-        rows = []
-        for row in records:
-            if not row:  # a blank line holds no data
-                continue
-            if len(row) != len(self.names):
-                raise ValueError(f"{MALFORMED_FILE}: {partition.url} has a line of {len(row)} fields")
-            rows.append(row)
-            if len(rows) == BATCH_ROWS:
-                yield batch(rows)
-                rows = []
-        if rows:
-            yield batch(rows)
+        url, places = partition.url, [f"f{i}" for i in range(len(self.names))]
+        cells = arrow_csv.ConvertOptions(column_types=dict.fromkeys(places, pa.string()), null_values=[""], strings_can_be_null=True)
+        parts = arrow_csv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES, autogenerate_column_names=True)
+        with _bytes(url) as stream:
+            try:
+                first = True
+                for batch in arrow_csv.open_csv(stream, parts, arrow_csv.ParseOptions(newlines_in_values=True), cells):
+                    if first and len(batch):
+                        # The parser leaves out a byte order mark.
+                        header = [column[0].as_py() or "" for column in batch.columns]
+                        if header != [name.removeprefix(BYTE_ORDER_MARK) if i == 0 else name for i, name in enumerate(self.header)]:
+                            raise ValueError(f"{MALFORMED_FILE}: the header of {url} differs from the first file's header")
+                        batch, first = batch.slice(1), False
+                    yield pa.RecordBatch.from_arrays(batch.columns, names=self.names)
+            except (EOFError, zlib.error, gzip.BadGzipFile, pa.ArrowInvalid) as error:
+                raise ValueError(f"{MALFORMED_FILE}: {url} cannot be read to its end: {error}") from error
 
 
 class UrlCsvDataSource(DataSource):
