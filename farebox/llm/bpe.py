@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Regex
+from tokenizers import Regex, Tokenizer
 from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
@@ -144,13 +144,24 @@ class TokenAutomaton:
         return path
 
 
+def automaton_words(spec: dict) -> Callable[[str], list[int]]:
+    """A function that encodes a word, given in byte letters, with the tokenization automaton."""
+    model = spec["model"]
+    return TokenAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"]).encode
+
+
+def library_words(spec: dict) -> Callable[[str], list[int]]:
+    """The same function on the model of the tokenizers library, which takes about a fifth of the time for a new word."""
+    model = Tokenizer.from_str(json.dumps({k: v for k, v in spec.items() if k != "later"})).model
+    return lambda word: [token.id for token in model.tokenize(word)]
+
+
 class ChunkEncoder(dict):
     """Encodings of the stretches between white space, as little-endian 32-bit ids; filled as they are asked for."""
 
-    def __init__(self, spec: dict):
+    def __init__(self, spec: dict, words: Callable[[dict], Callable[[str], list[int]]] = automaton_words):
         super().__init__()
-        model = spec["model"]
-        self.automaton = TokenAutomaton(model["vocab"], model["merges"], model["end_of_word_suffix"])
+        self.encode_word = words(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.any_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         pieces, later = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], spec["later"]
@@ -161,7 +172,7 @@ class ChunkEncoder(dict):
         self.white = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
         self.separators = regex.compile(r"[\x1c-\x1f]")  # white space to str.split only
         self.letters = byte_letters()
-        self.packed = [i.to_bytes(4, "little") for i in range(len(self.automaton.born))]
+        self.packed = [i.to_bytes(4, "little") for i in range(max(spec["model"]["vocab"].values()) + 1)]
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
@@ -180,7 +191,7 @@ class ChunkEncoder(dict):
             word = piece if piece.isascii() and piece.isprintable() else "".join(
                 self.letters[b] for b in piece.encode("utf-8"))
             packed = self.packed
-            found = self.words[piece] = b"".join([packed[i] for i in self.automaton.encode(word)])
+            found = self.words[piece] = b"".join([packed[i] for i in self.encode_word(word)])
         return found
 
     def _plain(self, text: str) -> bytes:
@@ -213,8 +224,9 @@ def read_spec(path: str) -> dict:
     return spec | {"later": later_characters()}
 
 
-def shared_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], ChunkEncoder]:
-    """A function that gives tasks the encoder of a tokenizer file.
+def shared_encoder(spark: SparkSession, tokenizer: str,
+                   words: Callable[[dict], Callable[[str], list[int]]] = automaton_words) -> Callable[[], ChunkEncoder]:
+    """A function that gives tasks the encoder of a tokenizer file; `words` makes the function that encodes single words.
 
     Building one takes longer than many a task, so each Python worker builds it
     once, in its copy of a broadcast dictionary, and keeps it from task to task.
@@ -224,7 +236,7 @@ def shared_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], ChunkEnc
     def encoder() -> ChunkEncoder:
         here = held.value
         if "encoder" not in here:
-            here["encoder"] = ChunkEncoder(here["spec"])
+            here["encoder"] = ChunkEncoder(here["spec"], words)
         return here["encoder"]
 
     return encoder

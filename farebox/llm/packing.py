@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.bpe import shared_encoder, text_parts, tokenizer_path
+from farebox.llm.bpe import library_words, shared_encoder, text_parts, tokenizer_path
 from farebox.llm.runtime import durable, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -105,7 +105,7 @@ def token_pieces(df: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
     `doc_tokens` and `ids` (little-endian 32-bit token ids).  A null or empty
     text is one piece that holds only `end_id`.
     """
-    shared = shared_encoder(df.sparkSession, tokenizer)
+    shared = shared_encoder(df.sparkSession, tokenizer, library_words)
     made = ("start", "length", "doc_tokens", "ids")
     rest = [c for c in df.columns if c != text_col and c not in made]
     packed = df.select(F.col(f"`{text_col}`").alias("text"), F.struct(*(F.col(f"`{c}`") for c in rest)).alias("rest"))

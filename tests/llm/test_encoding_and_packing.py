@@ -1,6 +1,7 @@
 """Encoding against the tokenizers library, and packing against a plain best-fit decreasing."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farebox.llm.bpe import ChunkEncoder, TokenAutomaton, decode_ids, encode_texts, read_spec, tokenizer_path
+from farebox.llm.bpe import (
+    ChunkEncoder, TokenAutomaton, automaton_words, decode_ids, encode_texts, library_words, read_spec, tokenizer_path,
+)
 from farebox.llm.packing import best_fit_placements, pack_pieces, token_pieces
 
 # Made up: letters of several scripts, odd white space, combining marks and special tokens.
@@ -38,6 +41,21 @@ def test_every_character_is_read_as_the_library_reads_it(library):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids, ascii(text)
 
 
+def test_words_of_the_library_model_equal_the_automaton_and_cost_less():
+    rng, spec = random.Random(3), read_spec(tokenizer_path())
+    words = ["".join(rng.choice(["th", "in", "er", "ou", "es", "q", "ä".encode().decode("latin-1")]) for _ in range(rng.randint(1, 9))) for _ in range(20_000)]
+    found, seconds = [], []
+    for make in (automaton_words, library_words):
+        encode, start = make(spec), time.process_time()
+        found.append([encode(word) for word in words])
+        seconds.append(time.process_time() - start)
+    assert found[0] == found[1] and seconds[1] < seconds[0]
+    encoder = ChunkEncoder(spec, library_words)
+    library = Tokenizer.from_file(tokenizer_path())
+    for text in ("".join(rng.choice(PARTS) for _ in range(rng.randint(0, 30))) for _ in range(4000)):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_automaton_leaves_out_tokens_that_no_word_reaches():
     # After b and c have merged, a b never stands before c, so the last merge builds nothing.
     vocabulary = {t: i for i, t in enumerate(["a", "b", "c", "a$", "b$", "c$", "bc", "ab", "abc"])}
