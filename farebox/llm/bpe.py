@@ -173,25 +173,29 @@ class ChunkEncoder(dict):
         self.separators = regex.compile(r"[\x1c-\x1f]")  # white space to str.split only
         self.letters = byte_letters()
         self.packed = [i.to_bytes(4, "little") for i in range(max(spec["model"]["vocab"].values()) + 1)]
-        self.words: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}  # digits, signs and what else is not all letters
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk.isalpha():
             found = self._word(chunk)
         elif chunk[:-1].isalpha() and chunk[-1] in ".,":
-            found = self._word(chunk[:-1]) + self._word(chunk[-1])
+            found = self[chunk[:-1]] + self._piece(chunk[-1])
         else:
-            found = b"".join(map(self._word, self.pieces.findall(chunk if chunk.isascii() else chunk.translate(self.small))))
+            found = b"".join(map(self._piece, self.pieces.findall(chunk if chunk.isascii() else chunk.translate(self.small))))
         self[chunk] = found
         return found
 
     def _word(self, piece: str) -> bytes:
-        found = self.words.get(piece)
+        word = piece if piece.isascii() and piece.isprintable() else "".join(self.letters[b] for b in piece.encode("utf-8"))
+        packed = self.packed
+        return b"".join([packed[i] for i in self.encode_word(word)])
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isalpha():  # held as a stretch of its own
+            return self[piece]
+        found = self.signs.get(piece)
         if found is None:
-            word = piece if piece.isascii() and piece.isprintable() else "".join(
-                self.letters[b] for b in piece.encode("utf-8"))
-            packed = self.packed
-            found = self.words[piece] = b"".join([packed[i] for i in self.encode_word(word)])
+            found = self.signs[piece] = self._word(piece)
         return found
 
     def _plain(self, text: str) -> bytes:
@@ -204,8 +208,8 @@ class ChunkEncoder(dict):
         """Ids of a whole text."""
         if len(self) > HELD_CHUNKS:
             self.clear()
-        if len(self.words) > HELD_CHUNKS:
-            self.words.clear()
+        if len(self.signs) > HELD_CHUNKS:
+            self.signs.clear()
         if not text:
             return b""
         if not self.any_special.search(text):
