@@ -110,6 +110,23 @@ def test_stream_dedupe_survives_restarts(spark, green, scratch_dir):
     assert sorted(spark.read.parquet(out).collect()) == sorted(green.distinct().collect())
 
 
+def test_small_files_share_a_micro_batch_of_the_dedupe_stream(spark, green, scratch_dir, monkeypatch):
+    source, out, ck = (os.path.join(scratch_dir, n) for n in ("in", "out", "ck"))
+    odd = green.union(spark.createDataFrame([(None,) * 5, (None,) * 5, (0, None, 0.0, None, None)], SCHEMA))
+
+    def batches_after_landing(*pieces, **limit):
+        for piece in pieces:
+            piece.coalesce(1).write.mode("append").parquet(source)
+        streams.dedupe_stream(spark, source, odd.schema, out, ck, **limit)
+        return len([n for n in os.listdir(f"{ck}/commits") if n.isdigit()])
+
+    assert batches_after_landing(green.limit(1), green.limit(2), files_per_batch=1) == 2
+    assert batches_after_landing(odd, odd, green.limit(0)) == 3     # all that landed since, in one
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    assert batches_after_landing(odd, green) == 5                   # files above the limit come one by one
+    assert sorted(spark.read.parquet(out).collect(), key=repr) == sorted(odd.distinct().collect(), key=repr)
+
+
 def test_months_stay_current_in_whatever_order_deliveries_land(spark, scratch_dir, monkeypatch):
     landing, out, ck = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ck"))
     header = ",".join(YELLOW_COLUMNS)
