@@ -184,6 +184,18 @@ def test_running_daily_summary_counts_each_row_once(spark, green, scratch_dir):
     assert sum(t for t, _ in got.values()) == 5
 
 
+def test_small_files_share_a_micro_batch_of_the_daily_summary(spark, green, scratch_dir):
+    source, out, ck = (os.path.join(scratch_dir, n) for n in ("in", "out", "ck"))
+    undated = spark.createDataFrame([(None,) * 5, (1, None, 1.0, 5.0, None)], SCHEMA)
+    for batches, pieces in ((1, (green, undated, green.limit(0))), (2, (undated, green)), (2, ())):
+        for piece in pieces:
+            piece.coalesce(1).write.mode("append").parquet(source)
+        streams.running_daily_summary(spark, source, green.schema, out, ck)
+        assert len([n for n in os.listdir(f"{ck}/commits") if n.isdigit()]) == batches
+    got = {r.pickup_date: (r.trips, r.total_amount) for r in spark.read.parquet(out).collect()}
+    assert got == {dt.date(2024, 6, 1): (2, 20.0), dt.date(2024, 6, 2): (4, 80.0), dt.date(2024, 7, 1): (2, None), None: (4, 10.0)}
+
+
 def test_create_insert_select_keeps_text_and_rejects_long_names(spark):
     zones = spark.createDataFrame([(1, "King's Quay"), (2, "NA"), (3, "Slate / Basin"), (4, "Café")],
                                   "LocationID long, Zone string")
