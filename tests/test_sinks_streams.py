@@ -196,6 +196,18 @@ def test_small_files_share_a_micro_batch_of_the_daily_summary(spark, green, scra
     assert got == {dt.date(2024, 6, 1): (2, 20.0), dt.date(2024, 6, 2): (4, 80.0), dt.date(2024, 7, 1): (2, None), None: (4, 10.0)}
 
 
+def test_small_files_share_a_micro_batch_of_the_zone_counts(spark, scratch_dir):
+    source, out, ck = (os.path.join(scratch_dir, n) for n in ("in", "out", "ck"))
+    zones = spark.createDataFrame([(1, "Pier"), (2, "Pier"), (3, None), (4, "Mill"), (None, "Nowhere")], "LocationID int, Zone string")
+    trips = spark.createDataFrame([(1,), (1,), (2,), (3,), (9,), (None,)], "PULocationID int")
+    for batches, pieces in ((1, (trips, trips, trips.limit(0))), (2, (trips, trips.where("PULocationID = 2"))), (2, ())):
+        for piece in pieces:
+            piece.coalesce(1).write.mode("append").parquet(source)
+        streams.running_zone_counts(spark, source, trips.schema, zones, out, ck)
+        assert len([n for n in os.listdir(f"{ck}/commits") if n.isdigit()]) == batches
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("Pier", 10)]
+
+
 def test_create_insert_select_keeps_text_and_rejects_long_names(spark):
     zones = spark.createDataFrame([(1, "King's Quay"), (2, "NA"), (3, "Slate / Basin"), (4, "Café")],
                                   "LocationID long, Zone string")
